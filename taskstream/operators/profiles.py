@@ -65,9 +65,18 @@ def dataset_split_counts(items: DataFrame) -> DataFrame:
     )
 
 
+def simple_lower(text):
+    """Lower case by the one-to-one Unicode mapping of each character.
+
+    Java's full mapping turns U+0130 into two characters and a final capital sigma into
+    a final small sigma; mapping those two first leaves the one-to-one result.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def normal_task_id(task_id):
     """task_id trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(task_id, _EDGE_SPACE, ""))
+    return simple_lower(F.regexp_replace(task_id, _EDGE_SPACE, ""))
 
 
 def task_id_conflicts(items: DataFrame) -> DataFrame:
