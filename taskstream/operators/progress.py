@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from taskstream.functions.payload import utc_day
 
-TRIGGER = F.col("duration_ms.triggerExecution")
+
+
+def trigger_ms():
+    """Trigger time of a batch, in milliseconds."""
+    return F.col("duration_ms.triggerExecution")
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def stream_progress_summary(reports: DataFrame) -> DataFrame:
         F.max("batch_id").alias("last_batch"),
         F.count_distinct("batch_id").alias("batches"),
         F.sum("num_input_rows").alias("rows"),
-        F.sum(TRIGGER).alias("trigger_ms"),
+        F.sum(trigger_ms()).alias("trigger_ms"),
         F.min("ts").alias("started"),
         F.max("ts").alias("ended"),
         F.avg("processed_rows_per_second").alias("avg_processed_rate"),
@@ -49,8 +53,8 @@ def query_daily_throughput(reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("batches"),
         F.count(F.when(F.col("num_input_rows") == 0, 1)).alias("empty_batches"),
         F.sum("num_input_rows").alias("rows"),
-        F.coalesce(F.sum(TRIGGER), F.lit(0)).cast("long").alias("trigger_ms"),
-        F.max(TRIGGER).alias("max_trigger_ms"),
+        F.coalesce(F.sum(trigger_ms()), F.lit(0)).cast("long").alias("trigger_ms"),
+        F.max(trigger_ms()).alias("max_trigger_ms"),
     )
 
 
@@ -60,7 +64,7 @@ def trigger_time_quantiles(reports: DataFrame, accuracy: int = 10_000) -> DataFr
     With ``accuracy`` 10,000 the rank error stays under n/10,000; each quantile is one of
     the observed values.
     """
-    values = distinct_reports(reports).where(TRIGGER.isNotNull()).select("query_id", TRIGGER.alias("t"))
+    values = distinct_reports(reports).where(trigger_ms().isNotNull()).select("query_id", trigger_ms().alias("t"))
     stats = values.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("t", [0.5, 0.95, 0.99], accuracy).alias("_q"),
