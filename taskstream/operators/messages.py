@@ -21,6 +21,18 @@ from taskstream.schema import KEY, OK, POSITION, RECORD_FIELDS
 VERSION_ORDER = ("timestamp", "partition", "offset")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer partitions.
+
+    A large input already comes in many splits and is left alone; a few big files with
+    one row group each would otherwise be parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_messages(
     topic: DataFrame,
     fields: Sequence[str] = RECORD_FIELDS,
@@ -32,7 +44,7 @@ def decode_messages(
     ``fields`` may be narrowed (say to ``task_id``) when only some are needed: the JSON
     reader then skips the others without building them.
     """
-    texts = topic.select(*keep, payload_text(F.col("value")).alias("value"))
+    texts = spread(topic).select(*keep, payload_text(F.col("value")).alias("value"))
     return decode_json(texts, "value", fields=fields, key=KEY, keep=keep, keep_text=keep_text)
 
 

@@ -61,7 +61,7 @@ def preview_batch(batch: DataFrame, n: int) -> DataFrame:
     positions = batch.select(*POSITION).distinct().orderBy("partition", "offset", "topic").limit(n)
     chosen = batch.join(F.broadcast(positions), list(POSITION), "left_semi").dropDuplicates(list(POSITION))
     decoded = decode_messages(chosen, fields=(KEY, "prompt"), keep=("partition", "offset"))
-    return decoded.select("partition", "offset", KEY, "prompt")
+    return decoded.select("partition", "offset", KEY, "prompt").orderBy("partition", "offset")
 
 
 def preview_batches(stream: DataFrame, callback: Callable[[DataFrame, int], None], n: int = 5,
