@@ -47,6 +47,7 @@ def payload_text(value: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """True for a null text or one holding only white space."""
     return text.isNull() | text.rlike(_BLANK)
 
 

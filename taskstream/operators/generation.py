@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskstream.schema import KEY
+from taskstream.workspace import ensure_importable_on_workers
 
 
 @dataclass(frozen=True)
@@ -192,6 +193,7 @@ def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettin
     Columns named in ``carry`` are passed through after task_id.
     """
     spark = prompts.sparkSession
+    ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
     carry = tuple(carry)
     spread = prompts.select(KEY, "prompt", *carry).repartition(partitions, KEY)
@@ -224,6 +226,7 @@ def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Call
         raise ValueError(f"more than {MAX_SWEEP_CONFIGS} generation configurations")
     all_settings = [GenerationSettings.from_row(r) for r in configs]
     spark = prompts.sparkSession
+    ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
     spread = prompts.select(KEY, "prompt").repartition(partitions, KEY)
     schema = "config_id long, model string, " + OUTPUT_SCHEMA
@@ -240,6 +243,7 @@ def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Call
 
 
 def settings_for(settings_table: DataFrame, config_id: int = 1) -> GenerationSettings:
+    """The settings of one configuration of a settings table."""
     row = settings_table.where(F.col("config_id") == config_id).first()
     if row is None:
         raise ValueError(f"no generation settings with config_id {config_id}")

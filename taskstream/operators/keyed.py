@@ -38,6 +38,7 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
 
 
 def time_bucket(ts: Column, bucket_us: int = HOUR_US) -> Column:
+    """Index of the ``bucket_us``-wide time bucket holding an instant."""
     return F.floor(F.unix_micros(ts) / F.lit(bucket_us))
 
 

@@ -15,8 +15,8 @@ _ONLY_SPACE = r"(?U)\A[\s\x1c-\x1f]+\z"
 
 def bug_type_counts(table: DataFrame) -> DataFrame:
     """Tasks per bug category (exact values; null is its own category) and their share."""
-    total = table.agg(F.count(F.lit(1)))
     counts = table.groupBy("bug_type").agg(F.count(F.lit(1)).alias("tasks"))
+    total = counts.agg(F.sum("tasks"))
     return counts.select("bug_type", "tasks", (F.col("tasks") / total.scalar()).cast("double").alias("share"))
 
 
@@ -58,6 +58,7 @@ def prompt_length_profile(table: DataFrame) -> DataFrame:
 
 
 def dataset_split_counts(items: DataFrame) -> DataFrame:
+    """Per (language, split): items, distinct non-null task_ids and items without imports."""
     return items.groupBy("language", "split").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_distinct(KEY).alias("tasks"),

@@ -20,10 +20,12 @@ def trigger_ms():
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Reports once per (run_id, batch_id); repeats are copies."""
     return reports.dropDuplicates(["run_id", "batch_id"])
 
 
 def stream_progress_summary(reports: DataFrame) -> DataFrame:
+    """Per (query_id, run_id): name, batch range, batches, rows, trigger time, start, end, mean rate."""
     return distinct_reports(reports).groupBy("query_id", "run_id").agg(
         F.max("name").alias("name"),
         F.min("batch_id").alias("first_batch"),
@@ -49,6 +51,7 @@ def replayed_batches(reports: DataFrame) -> DataFrame:
 
 
 def query_daily_throughput(reports: DataFrame) -> DataFrame:
+    """Per query and UTC day: batches, empty batches, rows and trigger time (total and largest)."""
     return distinct_reports(reports).groupBy("query_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("batches"),
         F.count(F.when(F.col("num_input_rows") == 0, 1)).alias("empty_batches"),
@@ -107,6 +110,7 @@ def source_offset_continuity(reports: DataFrame) -> DataFrame:
 
 
 def empty_batch_share(reports: DataFrame) -> DataFrame:
+    """Per run: distinct batches, those that read no rows, and their share."""
     per_run = distinct_reports(reports).groupBy("query_id", "run_id").agg(
         F.count_distinct("batch_id").alias("batches"),
         F.count_distinct(F.when(F.col("num_input_rows") == 0, F.col("batch_id"))).alias("empty"),

@@ -150,7 +150,7 @@ def growth_by_run(topic: DataFrame, stored: DataFrame, gap_us: int = HOUR_US) ->
     per run (its latest ok message there), so the per-task ordering that follows is
     over runs, not messages.
     """
-    positions = topic.select(*POSITION, "timestamp").dropDuplicates(list(POSITION))
+    positions = topic.select(*POSITION, "timestamp").distinct()
     runs = publish_runs_of(positions, gap_us)
     run_of_bucket = runs.select("_bucket", "run")
     ok = ok_messages(topic).withColumn("_bucket", time_bucket(F.col("timestamp"), gap_us))

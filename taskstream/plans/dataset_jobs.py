@@ -19,6 +19,7 @@ from taskstream.workspace import new_run_dir
 
 
 def conform_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dataset item as a task record: 15 fields in order, import as import_, an absent test_setup as ''."""
     return records.conform(inputs.items(spark, tables_dir))
 
 
@@ -40,10 +41,12 @@ def encode_decode_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, distinct tasks and items without imports per language and split, to size each publish run."""
     return profiles.dataset_split_counts(inputs.items(spark, tables_dir))
 
 
 def task_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """task_ids that would collide or split in the table: several spellings of one normal form, or conflicting copies."""
     return profiles.task_id_conflicts(inputs.items(spark, tables_dir))
 
 

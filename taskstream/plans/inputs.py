@@ -10,6 +10,7 @@ TOPIC_FILE = "topic_messages.parquet"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One named Parquet table of the folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -19,16 +20,20 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed task table as stored before the topic's window."""
     return table(spark, tables_dir, "stored_tasks")
 
 
 def items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw benchmark dataset."""
     return table(spark, tables_dir, "task_items")
 
 
 def progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress events of streaming queries."""
     return table(spark, tables_dir, "progress_reports")
 
 
 def settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation settings, one row per configuration."""
     return table(spark, tables_dir, "gen_settings")

@@ -9,24 +9,30 @@ from taskstream.plans import inputs
 
 
 def stream_progress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per streaming query run: name, batch range, batches, rows read, trigger time, start, end and mean processing rate."""
     return progress.stream_progress_summary(inputs.progress(spark, tables_dir))
 
 
 def replayed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches reported by two or more runs of a query (rerun after a restart), with the latest report's row count."""
     return progress.replayed_batches(inputs.progress(spark, tables_dir))
 
 
 def query_daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query and UTC day: batches, empty batches, rows read, and total and largest trigger time."""
     return progress.query_daily_throughput(inputs.progress(spark, tables_dir))
 
 
 def trigger_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query: approximate p50, p95 and p99 of trigger time, with the exact count and maximum."""
     return progress.trigger_time_quantiles(inputs.progress(spark, tables_dir))
 
 
 def source_offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches whose source does not start where the previous batch's latest report ended, or whose previous batch is missing."""
     return progress.source_offset_continuity(inputs.progress(spark, tables_dir))
 
 
 def empty_batch_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per query run: distinct batches, those that read no rows, and their share, to spot idle triggering."""
     return progress.empty_batch_share(inputs.progress(spark, tables_dir))

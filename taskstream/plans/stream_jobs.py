@@ -21,6 +21,7 @@ from taskstream.workspace import new_run_dir
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's topic file as a stream from its first message."""
     return read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE)
 
 
@@ -33,18 +34,21 @@ def ingest_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every raw payload as checkpointed JSON-lines files and read the archive back."""
     run_dir = new_run_dir(spark, "archive")
     archive_json(topic_stream(spark, tables_dir), f"{run_dir}/archive", f"{run_dir}/checkpoint")
     return read_archive(spark, f"{run_dir}/archive")
 
 
 def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and count distinct messages per UTC hour of producer time; the final counts."""
     run_dir = new_run_dir(spark, "hourly")
     hourly_counts_stream(topic_stream(spark, tables_dir), f"{run_dir}/counts", f"{run_dir}/checkpoint")
     return read_hourly_counts(spark, f"{run_dir}/counts")
 
 
 def stream_generate_changed_tasks(spark: SparkSession, tables_dir: str, config_id: int = 1) -> DataFrame:
+    """Stream the topic and generate completions once for each new or changed prompt of a task."""
     run_dir = new_run_dir(spark, "changed-prompts")
     seed_prompt_state(inputs.stored(spark, tables_dir), f"{run_dir}/state")
     settings = settings_for(inputs.settings(spark, tables_dir), config_id)

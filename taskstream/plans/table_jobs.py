@@ -35,22 +35,27 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored task's key and prompt, as stored, for the code model."""
     return records.select_prompts(inputs.stored(spark, tables_dir))
 
 
 def first_prompts(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """The first ``n`` stored prompts by task_id (byte order), for a quick generation check."""
     return records.first_prompts(inputs.stored(spark, tables_dir), n)
 
 
 def bug_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tasks per exact bug category (null included) and their share."""
     return profiles.bug_type_counts(inputs.stored(spark, tables_dir))
 
 
 def null_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record field of the stored table: rows, nulls, empty strings and white-space-only strings."""
     return profiles.null_field_profile(inputs.stored(spark, tables_dir))
 
 
 def prompt_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task_id language prefix: tasks, null or empty prompts, and prompt length in code points."""
     return profiles.prompt_length_profile(inputs.stored(spark, tables_dir))
 
 
@@ -99,22 +104,27 @@ def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_as_of(spark: SparkSession, tables_dir: str, at: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The keyed table as it stood at ``at``: stored rows replaced by the latest ok message up to then."""
     return versions.table_as_of(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir), at)
 
 
 def merge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before an upsert: per task_id with ok messages, insert, update (with the fields that change) or unchanged."""
     return versions.merge_preview(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
 
 
 def task_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ok message, its version number within the task and the fields it changed from the previous version."""
     return versions.task_version_history(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
 
 
 def task_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task with ok messages: messages, partitions, first and last time, and how many changed the record."""
     return versions.task_activity(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
 
 
 def growth_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic replayed publish run by publish run into the stored table: rows inserted, updated and held after each run."""
     return versions.growth_by_run(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
 
 

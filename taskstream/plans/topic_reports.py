@@ -34,46 +34,57 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic partition and decoding status, copies once: the ingest's health report."""
     return topic_health.message_status_counts(inputs.topic(spark, tables_dir))
 
 
 def reject_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of producer time: messages, counts per status and the share rejected, to catch a broken producer."""
     return topic_health.reject_rate_daily(inputs.topic(spark, tables_dir))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: rows, distinct offsets, offset range, offsets missing in that range and repeated rows."""
     return topic_health.offset_gaps(inputs.topic(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose producer time is older than some earlier-offset message of their partition, with the lateness in microseconds."""
     return topic_health.late_messages(inputs.topic(spark, tables_dir))
 
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages whose key text differs from the task_id inside the payload (a missing task_id counts as different)."""
     return topic_health.key_payload_mismatch(inputs.topic(spark, tables_dir))
 
 
 def payload_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: exact count, total and largest payload size, and approximate p50, p90 and p99 sizes."""
     return topic_health.payload_size_quantiles(inputs.topic(spark, tables_dir))
 
 
 def unknown_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload names outside the task record, with how many messages hold them and when: schema drift."""
     return topic_health.unknown_payload_fields(inputs.topic(spark, tables_dir))
 
 
 def non_string_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fields that arrive as JSON numbers, booleans, arrays or objects and are kept as their JSON text."""
     return topic_health.non_string_field_values(inputs.topic(spark, tables_dir))
 
 
 def top_republished_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten task_ids with the most ok messages (the ingest's hot keys), with rank and share."""
     return topic_health.top_republished_tasks(inputs.topic(spark, tables_dir))
 
 
 def daily_distinct_tasks_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: exact ok messages and an approximate count of distinct task_ids (HyperLogLog++, 1% standard error)."""
     return topic_health.daily_distinct_tasks_approx(inputs.topic(spark, tables_dir))
 
 
 def publish_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish runs recovered from the topic: bursts separated by an hour or more of silence, with messages and distinct ok tasks."""
     return topic_health.publish_runs(inputs.topic(spark, tables_dir))
 
 

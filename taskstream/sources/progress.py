@@ -41,6 +41,7 @@ PROGRESS_SCHEMA = T.StructType(
 
 
 def read_progress_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Progress events stored as Parquet."""
     return spark.read.parquet(path)
 
 

@@ -19,6 +19,7 @@ from taskstream.schema import POSITION
 
 def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Run the hourly count of a topic stream, writing each batch's updated windows."""
     messages = stream.select(*POSITION, "timestamp").dropDuplicates(list(POSITION))
     counts = messages.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages")
@@ -42,6 +43,7 @@ def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest count of every hour window written by ``hourly_counts_stream``."""
     updates = spark.read.schema(
         "window_start timestamp, window_end timestamp, messages long, batch_id long"
     ).parquet(out_path)

@@ -65,6 +65,7 @@ def prompt_changes(batch_ok: DataFrame, current: DataFrame) -> DataFrame:
 def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, checkpoint: str,
                             settings: GenerationSettings = GenerationSettings(), loader=load_model,
                             available_now: bool = True) -> StreamingQuery:
+    """Run changed-prompt generation over a topic stream with a checkpoint."""
     spark = stream.sparkSession
     out_path = out_path.rstrip("/")
     state_path = state_path.rstrip("/")
@@ -91,6 +92,7 @@ def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, c
 
 
 def read_completions(spark: SparkSession, out_path: str) -> DataFrame:
+    """Completions written by ``generate_changed_stream``."""
     columns = ["task_id", "partition", "offset", "sequence_index", "generated_text", "error"]
     schema = "task_id string, partition int, offset bigint, sequence_index int, generated_text string, error string"
     return spark.read.schema(schema).parquet(out_path).select(*columns)

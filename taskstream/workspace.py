@@ -33,3 +33,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job; nothing exists there yet."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_importable_on_workers(spark: SparkSession) -> None:
+    """Ship this package to Python workers that cannot import it, as ``--py-files`` would.
+
+    Checked once per session with a one-element job. A cluster normally has the
+    package installed; otherwise a zip of it is written under the checkpoint directory
+    (a local folder here) and added to the session.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    # A lambda travels by value, so the probe itself does not need the package.
+    probe = sc.parallelize([0], 1).map(lambda _: __import__("importlib.util").util.find_spec("taskstream"))
+    if probe.map(lambda spec: spec is not None).first():
+        return
+    folder = new_run_dir(spark, "pyfiles")
+    if "://" in folder and not folder.startswith("file:"):
+        raise RuntimeError("Python workers cannot import taskstream; install it on the cluster")
+    folder = folder.removeprefix("file:")
+    os.makedirs(folder)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(folder, "taskstream.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
