@@ -33,7 +33,11 @@ from taskstream.workspace import ensure_importable_on_workers
 
 @dataclass(frozen=True)
 class GenerationSettings:
-    """Sampling settings of one configuration; the defaults are the reference setup."""
+    """Sampling settings of one configuration.
+
+    The defaults are the standard setup: sampling with top_k 10, temperature 0.1 and
+    top_p 0.95, one sequence, at most 200 tokens counting the prompt.
+    """
 
     config_id: int = 1
     model: str = "codellama/CodeLlama-7b-hf"

@@ -215,6 +215,7 @@ def test_task_id_conflicts_on_made_up_items(spark):
     from taskstream.operators.profiles import task_id_conflicts
 
     base = {f: "v" for f in RECORD_FIELDS if f not in ("task_id", "import_", "test_setup")}
+    # Made-up items: case and white-space variants, a dotted capital I, a conflicting copy.
     rows = [
         dict(base, task_id="Python/1"), dict(base, task_id="python/1 "), dict(base, task_id="İD/1"),
         dict(base, task_id="id/1"), dict(base, task_id="Go/2"), dict(base, task_id="Go/2", prompt="other"),
