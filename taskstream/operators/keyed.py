@@ -55,15 +55,18 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
     (key, bucket) and the last row of each bucket is carried to the next through one
     small row per bucket. Copies (rows equal in ``order``) are dropped first.
     ``_index`` numbers the rows of a key from 1, counting only rows where the boolean
-    column ``counted`` is true (all rows when it is None).
+    column ``counted`` is true (all rows when it is None). The key is wrapped in a
+    struct, whose equality holds for nulls too, so the window and the join back share
+    one partitioning.
     """
     ordering = [F.col(c) for c in order]
     order_struct = F.struct(*ordering)
-    within = Window.partitionBy(key, bucket).orderBy(*ordering)
+    keyed = df.withColumn("_key", F.struct(F.col(key)))
+    within = Window.partitionBy("_key", bucket).orderBy(*ordering)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_counted = F.col(counted) if counted else F.lit(True)
     unique = (
-        df.withColumn("_copy", F.coalesce(F.lag(order_struct).over(within) == order_struct, F.lit(False)))
+        keyed.withColumn("_copy", F.coalesce(F.lag(order_struct).over(within) == order_struct, F.lit(False)))
         .where(~F.col("_copy"))
         .drop("_copy")
     )
@@ -75,9 +78,9 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
         F.last(value).over(whole).alias("_bucket_last"),
         F.sum(is_counted.cast("long")).over(whole).alias("_bucket_n"),
     )
-    across = Window.partitionBy(key).orderBy(bucket)
+    across = Window.partitionBy("_key").orderBy(bucket)
     carried = ranked.where(F.col("_rn") == 1).select(
-        key,
+        "_key",
         bucket,
         F.lag("_bucket_last").over(across).alias("_carry"),
         F.lag(bucket).over(across).isNotNull().alias("_carry_exists"),
@@ -85,7 +88,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
             F.sum("_bucket_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
     )
-    joined = ranked.join(carried, [key, bucket], "left")
+    joined = ranked.join(carried, ["_key", bucket], "left")
     first = F.col("_rn") == 1
     return joined.select(
         *df.columns,

@@ -23,6 +23,7 @@ from taskstream.operators.keyed import (
 from taskstream.operators.messages import VERSION_ORDER, ok_messages
 from taskstream.operators.topic_health import publish_runs_of
 from taskstream.schema import KEY, POSITION, RECORD_FIELDS, VALUE_FIELDS
+from taskstream.workspace import stage
 
 ORDER = ("timestamp", "partition", "offset", "topic")
 
@@ -61,8 +62,11 @@ def version_rows(topic: DataFrame, stored: DataFrame | None, bucket_us: int = HO
     return messages.unionByName(base)
 
 
-def _sequenced(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+def _sequenced(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US, staged: bool = True) -> DataFrame:
     versions = version_rows(topic, stored, bucket_us)
+    if staged:
+        # Ordering reads the versions twice (rows and per-bucket carries); decode once.
+        versions = stage(versions, topic.sparkSession, "versions")
     return with_previous(versions, KEY, ORDER, "record", "_bucket", counted="_is_message").where(
         F.col("_is_message")
     )

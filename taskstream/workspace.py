@@ -35,6 +35,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df, spark: SparkSession, name: str):
+    """Write ``df`` as a table in a fresh run folder and read it back.
+
+    Used where several branches of a plan read the same costly intermediate: it is
+    computed once, and the lineage is cut at a table on shared storage.
+    """
+    folder = new_run_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 _SHIPPED: set[int] = set()
 
 
