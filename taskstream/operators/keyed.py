@@ -45,6 +45,43 @@ def time_bucket(ts: Column, bucket_us: int = HOUR_US) -> Column:
 # Bucket for rows that precede every message of their key (imported table rows).
 FIRST_BUCKET = -(2**62)
 
+# Rows of one key within one coarse bucket above which that bucket is split finer.
+HOT_BUCKET_ROWS = 1_000_000
+SECOND_US = 1_000_000
+
+
+def adaptive_buckets(df: DataFrame, key: str, ts: str, coarse_us: int = HOUR_US, fine_us: int = SECOND_US,
+                     max_rows: int = HOT_BUCKET_ROWS) -> DataFrame:
+    """Add ``_bucket``: the start (in microseconds) of a time bucket that never decreases with ``ts``.
+
+    Buckets are ``coarse_us`` wide, except where one key has more than ``max_rows`` rows
+    in a coarse bucket: those rows get ``fine_us``-wide buckets, so a hot key is split
+    further. The hot (key, bucket) pairs number at most rows / ``max_rows``, which
+    bounds the table that is broadcast to mark them. Rows with a null ``ts`` get
+    ``FIRST_BUCKET``.
+    """
+    micros = F.unix_micros(F.col(ts))
+    coarse = F.floor(micros / F.lit(coarse_us)) * F.lit(coarse_us)
+    with_coarse = df.withColumn("_coarse", coarse)
+    hot = (
+        with_coarse.where(F.col(ts).isNotNull())
+        .groupBy(key, "_coarse")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > max_rows)
+        .select(F.struct(F.col(key)).alias("_hot_key"), "_coarse", F.lit(True).alias("_hot"))
+    )
+    marked = with_coarse.withColumn("_hot_key", F.struct(F.col(key))).join(
+        F.broadcast(hot), ["_hot_key", "_coarse"], "left"
+    )
+    fine = F.floor(micros / F.lit(fine_us)) * F.lit(fine_us)
+    bucket = (
+        F.when(F.col(ts).isNull(), F.lit(FIRST_BUCKET))
+        .when(F.col("_hot"), fine)
+        .otherwise(F.col("_coarse"))
+        .cast("long")
+    )
+    return marked.withColumn("_bucket", bucket).drop("_coarse", "_hot_key", "_hot")
+
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str,
                   bucket: str = "_bucket", counted: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskstream.operators.keyed import (
-    FIRST_BUCKET,
     HOUR_US,
+    adaptive_buckets,
     changed_fields,
     latest_by_key,
     records_differ,
@@ -37,16 +37,13 @@ def stored_records(stored: DataFrame) -> DataFrame:
     return stored.select(*RECORD_FIELDS)
 
 
-def version_rows(topic: DataFrame, stored: DataFrame | None, bucket_us: int = HOUR_US) -> DataFrame:
+def version_rows(topic: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Stored rows and ok messages as one sequence of versions per task.
 
     Columns: task_id, the message position and timestamp (null for stored rows),
-    ``record`` (the 15 fields), ``_is_message`` and ``_bucket``.
+    ``record`` (the 15 fields) and ``_is_message``.
     """
-    messages = ok_messages(topic).select(
-        KEY, *ORDER, _record().alias("record"), F.lit(True).alias("_is_message"),
-        time_bucket(F.col("timestamp"), bucket_us).alias("_bucket"),
-    )
+    messages = ok_messages(topic).select(KEY, *ORDER, _record().alias("record"), F.lit(True).alias("_is_message"))
     if stored is None:
         return messages
     base = stored.select(
@@ -57,17 +54,17 @@ def version_rows(topic: DataFrame, stored: DataFrame | None, bucket_us: int = HO
         F.lit(None).cast("string").alias("topic"),
         _record().alias("record"),
         F.lit(False).alias("_is_message"),
-        F.lit(FIRST_BUCKET).cast("long").alias("_bucket"),
     )
     return messages.unionByName(base)
 
 
 def _sequenced(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US, staged: bool = True) -> DataFrame:
-    versions = version_rows(topic, stored, bucket_us)
+    versions = version_rows(topic, stored)
     if staged:
-        # Ordering reads the versions twice (rows and per-bucket carries); decode once.
+        # Bucketing and ordering read the versions three times; decode them once.
         versions = stage(versions, topic.sparkSession, "versions")
-    return with_previous(versions, KEY, ORDER, "record", "_bucket", counted="_is_message").where(
+    bucketed = adaptive_buckets(versions, KEY, "timestamp", coarse_us=bucket_us)
+    return with_previous(bucketed, KEY, ORDER, "record", "_bucket", counted="_is_message").where(
         F.col("_is_message")
     )
 

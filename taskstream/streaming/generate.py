@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskstream.operators.generation import GenerationSettings, generate, load_model
-from taskstream.operators.keyed import FIRST_BUCKET, latest_by_key, time_bucket, with_previous
+from taskstream.operators.keyed import adaptive_buckets, latest_by_key, with_previous
 from taskstream.operators.messages import ok_messages
 from taskstream.schema import KEY
 
@@ -42,10 +42,7 @@ def _current_prompts(spark: SparkSession, state_path: str) -> DataFrame:
 
 def prompt_changes(batch_ok: DataFrame, current: DataFrame) -> DataFrame:
     """Messages of a batch whose prompt differs null-safely from the task's previous prompt."""
-    messages = batch_ok.select(
-        KEY, "prompt", *ORDER, F.lit(True).alias("_is_message"),
-        time_bucket(F.col("timestamp")).alias("_bucket"),
-    )
+    messages = batch_ok.select(KEY, "prompt", *ORDER, F.lit(True).alias("_is_message"))
     prior = current.join(batch_ok.select(KEY).distinct(), KEY, "left_semi").select(
         KEY, "prompt",
         F.lit(None).cast("timestamp").alias("timestamp"),
@@ -53,9 +50,9 @@ def prompt_changes(batch_ok: DataFrame, current: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("offset"),
         F.lit(None).cast("string").alias("topic"),
         F.lit(False).alias("_is_message"),
-        F.lit(FIRST_BUCKET).cast("long").alias("_bucket"),
     )
-    seq = with_previous(messages.unionByName(prior), KEY, ORDER, "prompt", "_bucket", counted="_is_message")
+    versions = adaptive_buckets(messages.unionByName(prior), KEY, "timestamp")
+    seq = with_previous(versions, KEY, ORDER, "prompt", "_bucket", counted="_is_message")
     previous = F.when(F.col("_has_prev"), F.col("_prev"))
     return seq.where(F.col("_is_message") & ~F.col("prompt").eqNullSafe(previous)).select(
         KEY, "prompt", "partition", "offset"

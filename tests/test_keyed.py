@@ -58,3 +58,19 @@ def test_latest_by_key_with_null_orders(spark):
     )
     got = {r["k"]: r["v"] for r in latest_by_key(df, "k", ["o"]).collect()}
     assert got == {"k": None, "j": "only"}
+
+
+def test_hot_buckets_split_without_changing_the_order(spark):
+    from pyspark.sql import functions as F
+
+    from taskstream.operators.keyed import adaptive_buckets
+
+    rows = _rows(7, 150)
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("t", F.timestamp_seconds(F.col("ts") * 100))
+    plain = with_previous(df, "k", ["ts", "pos"], "v", "bucket", counted="counted")
+    split = adaptive_buckets(df.drop("bucket"), "k", "t", coarse_us=3_600_000_000, fine_us=100_000_000, max_rows=5)
+    assert split.select("_bucket").distinct().count() > df.select("bucket").distinct().count()
+    hot = with_previous(split, "k", ["ts", "pos"], "v", "_bucket", counted="counted")
+    columns = ["k", "pos", "_prev", "_has_prev", "_index"]
+    assert sorted(map(tuple, hot.where("counted").select(columns).collect()), key=str) == sorted(
+        map(tuple, plain.where("counted").select(columns).collect()), key=str)
