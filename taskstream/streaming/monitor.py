@@ -103,22 +103,31 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value string").json(path)
 
 
-def count_batches(stream: DataFrame, checkpoint: str, available_now: bool = True) -> list[tuple[int, int]]:
-    """Run the stream and return (batch_id, rows) per micro-batch that ran.
+def count_batches(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count the rows of each micro-batch, writing (batch_id, rows) to a folder per batch.
 
-    Rows are counted by an observed metric while the batch is read, so no batch is
-    read a second time; the sink discards the rows.
+    The count is the only read of a batch. A batch that runs again after a failure
+    replaces its own folder, so every batch id appears once.
     """
-    observed = stream.observe("batch_rows", F.count(F.lit(1)).alias("rows"))
-    query = _run(observed.writeStream.format("noop"), checkpoint, available_now)
-    counts = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("batch_rows")
-        rows = int(metrics["rows"]) if metrics is not None else int(progress.numInputRows)
-        counts.append((int(progress.batchId), rows))
-    return counts
+    out_path = out_path.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), "rows"
+        ).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
+
+    return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def read_batch_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Row counts written by ``count_batches``, one row per micro-batch."""
+    return spark.read.schema("batch_id long, rows long").parquet(out_path).select("batch_id", "rows")
 
 
 def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """A query's recent progress events as a table in the progress-report layout."""
+    """A query's recent progress events as a table in the progress-report layout.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` events of a
+    query (100 by default); a listener that writes each event keeps a complete history.
+    """
     return progress_frame(spark, query.recentProgress)
