@@ -27,12 +27,14 @@ def read_topic_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """The topic as a stream from its first message.
 
     A checkpoint overrides the start: a restarted query resumes after the last
     committed batch. ``max_files_per_trigger`` (or ``maxOffsetsPerTrigger`` among the
-    Kafka options) bounds each micro-batch.
+    Kafka options) bounds each micro-batch. With ``nested`` the folder's subfolders are
+    read too.
     """
     if kafka_options is not None:
         options = {"startingOffsets": "earliest", **kafka_options}
@@ -42,6 +44,8 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if nested:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
 

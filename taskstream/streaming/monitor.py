@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,25 +104,34 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value string").json(path)
 
 
-def count_batches(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Count the rows of each micro-batch, writing (batch_id, rows) to a folder per batch.
+def count_batches(stream: DataFrame, counts: dict[int, int], checkpoint: str) -> StreamingQuery:
+    """Drain the stream and count the rows of each micro-batch into ``counts`` (batch id -> rows).
 
-    The count is the only read of a batch. A batch that runs again after a failure
-    replaces its own folder, so every batch id appears once.
+    Rows are counted by an observed metric while the batch is read, so no batch is read
+    a second time, and the sink discards them. The counts come from the run's progress
+    reports, which Spark keeps for the last ``spark.sql.streaming.numRecentProgressUpdates``
+    batches; a run with more batches than that raises rather than lose counts.
     """
-    out_path = out_path.rstrip("/")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "rows"
-        ).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
-
-    return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    spark = stream.sparkSession
+    metric = f"batch_rows_{uuid.uuid4().hex[:8]}"
+    observed = stream.observe(metric, F.count(F.lit(1)).alias("rows"))
+    query = _run(observed.writeStream.format("noop"), checkpoint, available_now=True)
+    progress = query.recentProgress
+    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    if len(progress) >= kept:
+        raise RuntimeError(
+            f"the run had at least {kept} batches, more than its progress history keeps; "
+            "raise spark.sql.streaming.numRecentProgressUpdates or bound the run"
+        )
+    for p in progress:
+        rows = p.observedMetrics.get(metric)
+        counts[int(p.batchId)] = int(rows["rows"]) if rows is not None else int(p.numInputRows)
+    return query
 
 
-def read_batch_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Row counts written by ``count_batches``, one row per micro-batch."""
-    return spark.read.schema("batch_id long, rows long").parquet(out_path).select("batch_id", "rows")
+def batch_counts_frame(spark: SparkSession, counts: dict[int, int]) -> DataFrame:
+    """Per-batch row counts as a table, one row per micro-batch."""
+    return spark.createDataFrame(sorted(counts.items()), "batch_id long, rows long")
 
 
 def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:

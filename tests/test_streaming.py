@@ -15,11 +15,11 @@ from taskstream.streaming.ingest import RejectedMessageError, ingest_stream, rea
 from taskstream.streaming.monitor import (
     ArchiveConflictError,
     archive_json,
+    batch_counts_frame,
     count_batches,
     preview_batches,
     progress_table,
     read_archive,
-    read_batch_counts,
     tail,
 )
 from tests import brute
@@ -163,17 +163,17 @@ def test_batch_counts_and_previews(spark, run_dir, odd_dir, odd_rows):
     topic, _ = odd_rows
     source = inputs.topic(spark, odd_dir)
     halves = [F.col("timestamp") < F.lit(CUT), F.col("timestamp") >= F.lit(CUT)]
-    previews = {}
+    previews, counted = {}, {}
 
     def keep(preview, batch_id):
         previews[batch_id] = preview.collect()
 
     for i, condition in enumerate(halves):
         source.where(condition).write.mode("append").parquet(f"{run_dir}/topic")
-        count_batches(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/counted", f"{run_dir}/counts")
+        count_batches(read_topic_stream(spark, f"{run_dir}/topic"), counted, f"{run_dir}/counts")
         preview_batches(read_topic_stream(spark, f"{run_dir}/topic"), keep, 4, f"{run_dir}/previews")
     early = [r for r in topic if brute.us(r["timestamp"]) < brute.us(CUT)]
-    counts = sorted(map(tuple, read_batch_counts(spark, f"{run_dir}/counted").collect()))
+    counts = [tuple(r) for r in batch_counts_frame(spark, counted).collect()]
     assert counts == [(0, len(early)), (1, len(topic) - len(early))]
     first = sorted({(r["partition"], r["offset"]) for r in brute.distinct_messages(early)})[:4]
     assert [(r["partition"], r["offset"]) for r in previews[0]] == first
