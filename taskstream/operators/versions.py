@@ -203,3 +203,26 @@ def reconcile_items(items: DataFrame, table: DataFrame) -> DataFrame:
         .otherwise(F.lit("different"))
     )
     return per_task.select(KEY, state.alias("state"))
+
+
+def stale_stored_tasks(topic: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored tasks that no ok message touched: candidates for retirement or a missed publish.
+
+    An anti join on task_id of the stored rows against the distinct task_ids of ok
+    messages, which are reduced on the map side first.
+    """
+    touched = ok_messages(topic, fields=(KEY,)).select(KEY).distinct()
+    return stored.join(touched, KEY, "left_anti").select(KEY, "bug_type", "written_at")
+
+
+def field_change_counts(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+    """Per record field: how many ok messages changed it from the task's previous version.
+
+    ``versions`` counts every ok message; ``tasks`` counts distinct tasks with such a change.
+    """
+    history = task_version_history(topic, stored, bucket_us)
+    total = history.agg(F.count(F.lit(1)).alias("n"))
+    changes = history.select(KEY, F.explode("changed").alias("field")).groupBy("field").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct(KEY).alias("tasks")
+    )
+    return changes.select("field", "changes", "tasks", total.scalar().alias("versions"))

@@ -134,3 +134,13 @@ def items_table_reconcile(spark: SparkSession, tables_dir: str, language: str =
     table = versions.table_after(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
     chosen = records.conform(select_items(inputs.items(spark, tables_dir), language, split))
     return versions.reconcile_items(chosen, table)
+
+
+def stale_stored_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tasks that no ok topic message touched."""
+    return versions.stale_stored_tasks(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
+
+
+def field_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record field, how many ok messages changed it and in how many tasks."""
+    return versions.field_change_counts(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))

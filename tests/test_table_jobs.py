@@ -229,3 +229,23 @@ def test_task_id_conflicts_on_made_up_items(spark):
         "id/1": (["id/1", "İD/1"], 2, 2),
         "go/2": (["Go/2"], 2, 2),
     }
+
+
+def test_stale_stored_tasks_and_field_change_counts(spark, tables):
+    d, topic, stored, _ = tables
+    touched = {rec["task_id"] for _, rec in brute.ok_messages(topic)}
+    got = {r["task_id"] for r in table_jobs.stale_stored_tasks(spark, d).collect()}
+    assert got == {s["task_id"] for s in stored} - touched
+    current = {s["task_id"]: {f: s[f] for f in RECORD_FIELDS} for s in stored}
+    changes, tasks, total = Counter(), {}, 0
+    for k, seq in _sequences(topic).items():
+        prev = current.get(k)
+        for _, rec in seq:
+            total += 1
+            for f in brute.VALUE_FIELDS:
+                if rec[f] != (prev or {}).get(f):
+                    changes[f] += 1
+                    tasks.setdefault(f, set()).add(k)
+            prev = rec
+    got = {r["field"]: (r["changes"], r["tasks"], r["versions"]) for r in table_jobs.field_change_counts(spark, d).collect()}
+    assert got == {f: (n, len(tasks[f]), total) for f, n in changes.items()}
