@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import taskstream.plans as plans
-from taskstream.plans import dataset_jobs, progress_jobs, table_jobs, topic_reports
+from taskstream.plans import dataset_jobs, progress_jobs, stream_jobs, table_jobs, topic_reports
 from tests.sql_compare import compare
 
 SQL_DIR = Path(plans.__file__).parent / "sql"
@@ -29,6 +29,7 @@ JOBS = {
     "dedup_topic": topic_reports.dedup_topic,
     "late_messages": topic_reports.late_messages,
     "payload_size_quantiles": topic_reports.payload_size_quantiles,
+    "hourly_message_counts": stream_jobs.hourly_message_counts,
 }
 
 
