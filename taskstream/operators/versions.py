@@ -20,7 +20,7 @@ from taskstream.operators.keyed import (
     time_bucket,
     with_previous,
 )
-from taskstream.operators.messages import VERSION_ORDER, ok_messages
+from taskstream.operators.messages import VERSION_ORDER, latest_records, ok_messages
 from taskstream.operators.topic_health import publish_runs_of
 from taskstream.schema import KEY, POSITION, RECORD_FIELDS, VALUE_FIELDS
 from taskstream.workspace import stage
@@ -96,15 +96,9 @@ def task_activity(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US)
     )
 
 
-def latest_ok_records(topic: DataFrame) -> DataFrame:
-    """Per task_id, the 15 fields of its latest ok message, with that message's version."""
-    ok = ok_messages(topic)
-    return latest_by_key(ok, KEY, VERSION_ORDER, list(VALUE_FIELDS) + list(VERSION_ORDER))
-
-
 def merge_preview(topic: DataFrame, stored: DataFrame) -> DataFrame:
     """For each task_id with ok messages: insert, update (with changed fields) or unchanged."""
-    latest = latest_ok_records(topic).select(KEY, _record().alias("new"))
+    latest = latest_records(topic).select(KEY, _record().alias("new"))
     current = stored.select(KEY, _record().alias("old"))
     joined = latest.join(current, KEY, "left")
     changed = changed_fields(F.col("new"), F.col("old"), VALUE_FIELDS)
