@@ -2,11 +2,13 @@
 
 Each micro-batch finds, per task, the ok messages whose prompt differs from the task's
 previous prompt (the last one seen in earlier batches, else the stored table's), and
-generates completions for them. Completions are written to a folder named for the
-batch and the prompts seen are recorded in a prompt state folder, both replaced if the
-batch runs again, so a restart generates nothing twice. Within a batch, messages are
-ordered by (timestamp, partition, offset); a message that arrives in a later batch is
-compared with the latest prompt recorded so far.
+generates completions for them. Completions go to a folder named for the batch. The
+prompt state after the batch (one row per task) goes to a state folder named for the
+batch, built from the previous batch's state, so each batch reads one state folder
+whatever the stream's age. Both folders are replaced if the batch runs again, and a
+rerun reads the state before it, so a restart generates nothing twice. Within a batch,
+messages are ordered by (timestamp, partition, offset); a message that arrives in a
+later batch is compared with the latest prompt recorded so far.
 """
 
 from __future__ import annotations
@@ -25,6 +27,14 @@ STATE_SCHEMA = "task_id string, prompt string, timestamp timestamp, partition in
 ORDER = ("timestamp", "partition", "offset", "topic")
 
 
+SEED = "seed"
+
+
+def _state_folder(state_path: str, batch_id: int | None) -> str:
+    name = SEED if batch_id is None else f"{batch_id:012d}"
+    return f"{state_path.rstrip('/')}/batch={name}"
+
+
 def seed_prompt_state(stored: DataFrame, state_path: str) -> None:
     """Start the prompt state from a table's current prompts."""
     stored.select(
@@ -32,12 +42,13 @@ def seed_prompt_state(stored: DataFrame, state_path: str) -> None:
         F.lit(None).cast("timestamp").alias("timestamp"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
-    ).write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/batch=seed")
+    ).write.mode("overwrite").parquet(_state_folder(state_path, None))
 
 
-def _current_prompts(spark: SparkSession, state_path: str) -> DataFrame:
-    state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    return latest_by_key(state, KEY, ["timestamp", "partition", "offset"], ["prompt"])
+def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
+    """The prompt state left by the batch before ``batch_id`` (the seed for the first)."""
+    previous = None if batch_id == 0 else batch_id - 1
+    return spark.read.schema(STATE_SCHEMA).parquet(_state_folder(state_path, previous))
 
 
 def prompt_changes(batch_ok: DataFrame, current: DataFrame) -> DataFrame:
@@ -70,13 +81,13 @@ def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, c
     def process(batch: DataFrame, batch_id: int) -> None:
         ok = ok_messages(batch, fields=(KEY, "prompt")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            changes = prompt_changes(ok, _current_prompts(spark, state_path))
+            before = _state_before(spark, state_path, batch_id)
+            changes = prompt_changes(ok, before.select(KEY, "prompt"))
             completions = generate(changes, settings, loader, carry=("partition", "offset"))
             completions.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
-            latest = latest_by_key(ok, KEY, ["timestamp", "partition", "offset"], ["prompt", "timestamp", "partition", "offset"])
-            latest.select(KEY, "prompt", "timestamp", "partition", "offset").write.mode("overwrite").parquet(
-                f"{state_path}/batch={batch_id:012d}"
-            )
+            seen = ok.select(KEY, "prompt", "timestamp", "partition", "offset").unionByName(before)
+            after = latest_by_key(seen, KEY, ["timestamp", "partition", "offset"], ["prompt", "timestamp", "partition", "offset"])
+            after.write.mode("overwrite").parquet(_state_folder(state_path, batch_id))
         finally:
             ok.unpersist()
 

@@ -218,3 +218,27 @@ def test_changed_prompt_generation(spark, odd_dir, odd_rows):
             assert r["generated_text"] is None and r["error"]
         else:
             assert r["error"] is None and r["generated_text"].startswith(p)
+
+
+def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
+    from taskstream.operators.generation import GenerationSettings
+    from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_state
+
+    topic, stored = odd_rows
+    previous = {s["task_id"]: s["prompt"] for s in stored}
+    want = set()
+    for r, rec in sorted(brute.ok_messages(topic), key=lambda x: brute.version_key(x[0])):
+        if rec["prompt"] != previous.get(rec["task_id"]):
+            want.add((rec["task_id"], r["partition"], r["offset"]))
+        previous[rec["task_id"]] = rec["prompt"]
+    seed_prompt_state(inputs.stored(spark, odd_dir), f"{run_dir}/state")
+    source = inputs.topic(spark, odd_dir)
+    settings = GenerationSettings(model="prompt-echo", max_length=20)
+    for condition in [F.col("timestamp") < F.lit(CUT), F.col("timestamp") >= F.lit(CUT), None]:
+        if condition is not None:
+            source.where(condition).write.mode("append").parquet(f"{run_dir}/topic")
+        generate_changed_stream(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/out", f"{run_dir}/state",
+                                f"{run_dir}/checkpoint", settings)
+    rows = read_completions(spark, f"{run_dir}/out").collect()
+    assert {(r["task_id"], r["partition"], r["offset"]) for r in rows} == want
+    assert len(rows) == len(want)
