@@ -56,13 +56,28 @@ def tail(stream: DataFrame, sink: str = "console", checkpoint: str | None = None
 def preview_batch(batch: DataFrame, n: int) -> DataFrame:
     """The first ``n`` distinct messages of a batch by (partition, offset), decoded.
 
-    Only positions are deduplicated and ranked; the ``n`` chosen positions (a table of
-    known size) then pick their messages, so no batch is ever gathered whole.
+    Only positions are deduplicated and ranked; the ``n`` chosen positions (at most
+    ``n`` small rows) come back to the driver and select their messages with a literal
+    predicate, so no batch is ever gathered whole.
     """
-    positions = batch.select(*POSITION).distinct().orderBy("partition", "offset", "topic").limit(n)
-    chosen = batch.join(F.broadcast(positions), list(POSITION), "left_semi").dropDuplicates(list(POSITION))
-    decoded = decode_messages(chosen, fields=(KEY, "prompt"), keep=("partition", "offset"))
-    return decoded.select("partition", "offset", KEY, "prompt").orderBy("partition", "offset")
+    chosen = (
+        batch.select(*POSITION).distinct().orderBy("partition", "offset", "topic").limit(n).collect()
+    )
+    if not chosen:
+        return decode_messages(batch.limit(0), fields=(KEY, "prompt"), keep=("partition", "offset")).select(
+            "partition", "offset", KEY, "prompt"
+        )
+    picked = F.lit(False)
+    for row in chosen:
+        picked = picked | (
+            (F.col("topic") == F.lit(row["topic"])) & (F.col("partition") == F.lit(row["partition"]))
+            & (F.col("offset") == F.lit(row["offset"]))
+        )
+    # Copies are dropped with a map-side-reduced shuffle; at most n rows remain, which are
+    # then ordered in one partition.
+    rows = batch.where(picked).dropDuplicates(list(POSITION)).coalesce(1)
+    decoded = decode_messages(rows, fields=(KEY, "prompt"), keep=("partition", "offset"), spread_input=False)
+    return decoded.select("partition", "offset", KEY, "prompt").sortWithinPartitions("partition", "offset")
 
 
 def preview_batches(stream: DataFrame, callback: Callable[[DataFrame, int], None], n: int = 5,
