@@ -79,7 +79,7 @@ def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, c
     state_path = state_path.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ok = ok_messages(batch, fields=(KEY, "prompt")).persist(StorageLevel.MEMORY_AND_DISK)
+        ok = ok_messages(batch, fields=(KEY, "prompt")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             before = _state_before(spark, state_path, batch_id)
             changes = prompt_changes(ok, before.select(KEY, "prompt"))
