@@ -58,26 +58,26 @@ def version_rows(topic: DataFrame, stored: DataFrame | None) -> DataFrame:
     return messages.unionByName(base)
 
 
-def _without_copies(versions: DataFrame) -> DataFrame:
-    """Drop repeated messages (same position) when there are any.
+def _without_copies(versions: DataFrame, topic: DataFrame) -> DataFrame:
+    """Drop repeated messages (same position) when the topic has any.
 
     Copies share a timestamp, so many copies of one message would otherwise meet in one
-    window task. A check over the staged positions alone finds whether any exist; only
-    then are the message rows de-duplicated, reduced on the map side before the shuffle.
+    window task. A check over the topic's position columns alone finds whether any
+    exist; only then are the message rows de-duplicated, as whole identical rows,
+    reduced on the map side before the shuffle.
     """
-    messages = versions.where(F.col("_is_message"))
-    copied = messages.groupBy(*POSITION).count().where(F.col("count") > 1).limit(1).count()
+    copied = topic.groupBy(*POSITION).count().where(F.col("count") > 1).limit(1).count()
     if not copied:
         return versions
-    return messages.dropDuplicates(list(POSITION)).unionByName(versions.where(~F.col("_is_message")))
+    messages = versions.where(F.col("_is_message")).distinct()
+    return messages.unionByName(versions.where(~F.col("_is_message")))
 
 
 def _sequenced(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US, staged: bool = True) -> DataFrame:
     versions = version_rows(topic, stored)
     if staged:
         # Bucketing and ordering read the versions three times; decode them once.
-        versions = stage(versions, topic.sparkSession, "versions")
-        versions = _without_copies(versions)
+        versions = stage(_without_copies(versions, topic), topic.sparkSession, "versions")
     bucketed = adaptive_buckets(versions, KEY, "timestamp", coarse_us=bucket_us)
     return with_previous(bucketed, KEY, ORDER, "record", "_bucket", counted="_is_message").where(
         F.col("_is_message")
