@@ -242,3 +242,9 @@ def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
     rows = read_completions(spark, f"{run_dir}/out").collect()
     assert {(r["task_id"], r["partition"], r["offset"]) for r in rows} == want
     assert len(rows) == len(want)
+
+
+def test_console_tail_runs(spark, run_dir, odd_dir, capfd):
+    inputs.topic(spark, odd_dir).limit(3).write.parquet(f"{run_dir}/topic")
+    query = tail(read_topic_stream(spark, f"{run_dir}/topic"), sink="console", checkpoint=f"{run_dir}/checkpoint")
+    assert query.lastProgress["numInputRows"] == 3

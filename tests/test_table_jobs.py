@@ -249,3 +249,10 @@ def test_stale_stored_tasks_and_field_change_counts(spark, tables):
             prev = rec
     got = {r["field"]: (r["changes"], r["tasks"], r["versions"]) for r in table_jobs.field_change_counts(spark, d).collect()}
     assert got == {f: (n, len(tasks[f]), total) for f, n in changes.items()}
+
+
+def test_flatten_expands_a_decoded_struct(spark):
+    from taskstream.operators.records import flatten
+
+    df = spark.createDataFrame([("p0", ("a", "b"))], "pos string, data struct<task_id:string,prompt:string>")
+    assert flatten(df, "data", keep=("pos",)).collect()[0].asDict() == {"pos": "p0", "task_id": "a", "prompt": "b"}
