@@ -256,3 +256,16 @@ def test_flatten_expands_a_decoded_struct(spark):
 
     df = spark.createDataFrame([("p0", ("a", "b"))], "pos string, data struct<task_id:string,prompt:string>")
     assert flatten(df, "data", keep=("pos",)).collect()[0].asDict() == {"pos": "p0", "task_id": "a", "prompt": "b"}
+
+
+def test_daily_ingest_twice_doubles_topic_and_keeps_table(spark, run_dir, small_dir):
+    from taskstream.sources.topic import read_topic
+
+    first = {tuple(r) for r in dataset_jobs.daily_ingest(spark, small_dir, run_dir=run_dir).collect()}
+    topic_once = read_topic(spark, f"{run_dir}/topic").count()
+    second = {tuple(r) for r in dataset_jobs.daily_ingest(spark, small_dir, run_dir=run_dir).collect()}
+    published = read_topic(spark, f"{run_dir}/topic")
+    assert second == first
+    assert published.count() == 2 * topic_once
+    positions = published.select("partition", "offset").collect()
+    assert len(set(positions)) == len(positions)
