@@ -70,10 +70,10 @@ def save_start_mark(spark: SparkSession, path: str, checkpoint: str, file_glob:
     if file_glob:
         files = files.option("pathGlobFilter", file_glob)
     try:
-        newest = files.load(path).agg(F.max("modificationTime").alias("m")).first()["m"]
+        newest = files.load(path).agg(F.max(F.unix_millis("modificationTime")).alias("m")).first()["m"]
     except Exception:  # an empty or missing folder has no files yet
         newest = None
-    mark_ms = 0 if newest is None else int(newest.timestamp() * 1000)
+    mark_ms = 0 if newest is None else int(newest)
     spark.createDataFrame([(mark_ms,)], "mark_ms long").coalesce(1).write.mode("errorifexists").json(mark_dir)
     return mark_ms
 
