@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from taskstream.llm.components import connected_components
-from taskstream.llm.text import Chunk, chunks, mix, powers, runs_of_words, within_texts
+from taskstream.llm.text import LOWER, Chunk, chunks, mix, powers, runs_of_words, within_texts
 from taskstream.workspace import stage
 
 BANDS = 32
@@ -33,7 +33,7 @@ SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<lo
 
 def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
     """Per text, the sorted hashes of its distinct shingles; a shorter text is one shingle."""
-    hashes = chunk.word_hashes(lower=True)
+    hashes = chunk.word_hashes(LOWER)
     runs = runs_of_words(hashes, words)
     for a, b in zip(chunk.word_bounds[:-1], chunk.word_bounds[1:], strict=True):
         if b - a >= words:

@@ -8,7 +8,7 @@ the batch. Words are 64-bit hashes of their UTF-8 bytes; a null text has no word
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LINE_END = np.zeros(256, bool)
+LINE_END[0x0A] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -52,13 +54,14 @@ class Chunk:
     first: int
     data: np.ndarray
     bounds: np.ndarray  # byte offsets of the texts in data, one more than there are texts
+    space: np.ndarray = field(default_factory=lambda: SPACE)  # which bytes separate words
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
     @cached_property
     def _edges(self) -> tuple[np.ndarray, np.ndarray]:
-        word = ~SPACE[self.data]
+        word = ~self.space[self.data]
         filled = self.bounds[:-1] < self.bounds[1:]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
@@ -87,16 +90,41 @@ class Chunk:
         """The text, counted from 0, that each word belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.word_bounds))
 
-    def word_hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word's bytes; ``lower`` takes A-Z as a-z."""
-        return mix(self._sums(lower)(self.lengths))
+    def lines(self) -> Chunk:
+        """The same texts, with lines that aren't empty in place of words."""
+        return Chunk(self.first, self.data, self.bounds, LINE_END)
 
-    def prefix_hashes(self, sizes: list[int], lower: bool = False) -> list[np.ndarray]:
+    def per_text(self, marks: np.ndarray) -> np.ndarray:
+        """How many bytes of each text are marked."""
+        total = np.concatenate([[0], np.cumsum(marks)])
+        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+
+    def word_hashes(self, fold: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes; ``fold`` gives the byte to take for each byte."""
+        return mix(self._sums(fold)(self.lengths))
+
+    def prefix_hashes(self, sizes: list[int], fold: np.ndarray | None = None) -> list[np.ndarray]:
         """Hashes of the words' first bytes, for each size; a shorter word counts as it is."""
-        sums = self._sums(lower)
+        sums = self._sums(fold)
         return [mix(sums(np.minimum(self.lengths, n)) + np.uint64(n)) for n in sizes]
 
-    def _sums(self, lower: bool):
+    def joined(self, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words that ``keep`` marks, joined by one space within each text.
+
+        Returns the bytes, where each text begins and ends in them, and where each word begins.
+        """
+        kept = np.concatenate([[0], np.cumsum(keep)])[self.word_bounds]
+        sizes = self.lengths[keep] + 1
+        last = kept[1:][kept[:-1] < kept[1:]] - 1
+        sizes[last] -= 1
+        ends = np.cumsum(np.concatenate([[0], sizes]))
+        out = np.full(ends[-1], 0x20, np.uint8)
+        lengths = self.lengths[keep]
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        out[np.repeat(ends[:-1], lengths) + within] = self.data[np.repeat(self.starts[keep], lengths) + within]
+        return out, ends[kept], ends[:-1]
+
+    def _sums(self, fold: np.ndarray | None):
         starts, lengths = self.starts, self.lengths
         if not len(starts):
             return lambda n: np.zeros(0, np.uint64)
@@ -104,8 +132,8 @@ class Chunk:
         begins = ends - lengths
         offset = np.arange(ends[-1]) - np.repeat(begins, lengths)
         data = self.data[offset + np.repeat(starts, lengths)]
-        if lower:
-            data = LOWER[data]
+        if fold is not None:
+            data = fold[data]
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(int(lengths.max()))[offset], out=total[1:])
         return lambda n: total[begins + n] - total[begins]
