@@ -5,7 +5,7 @@ object. Spark's JSON reader is strict about the text of a value once the lenient
 are off, but it stops after the first value and ignores whatever follows it. Two cheap
 wrappings close that gap:
 
-* ``[`` text ``]`` parsed as an array of records must hold exactly one element, an
+* ``{"v":[`` text ``]}`` must parse without a corrupt record into exactly one element, an
   object; trailing text fails the parse or adds elements, unless it starts with ``]``;
 * ``{"v":`` text ``}`` must parse as an object, which fails when trailing text starts
   with ``]``.
@@ -35,6 +35,7 @@ STRICT_JSON_OPTIONS: dict[str, str] = {
     "allowNonNumericNumbers": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "columnNameOfCorruptRecord": "corrupt",
 }
 
 # Java regex for a text that is empty or holds only white space.
@@ -51,14 +52,15 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK)
 
 
-def _record_array_type(fields: Iterable[str]) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+def _wrapped_type(fields: Iterable[str]) -> T.StructType:
+    record = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    return T.StructType([T.StructField("v", T.ArrayType(record)), T.StructField("corrupt", T.StringType())])
 
 
 def parse_wrapped(text: Column, fields: Iterable[str] = RECORD_FIELDS) -> Column:
-    """Parse ``[text]`` as an array of records with the given string fields."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.from_json(wrapped, _record_array_type(fields), STRICT_JSON_OPTIONS)
+    """Parse ``{"v":[text]}`` with the given string fields, noting whether any part of it is invalid."""
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit("]}"))
+    return F.from_json(wrapped, _wrapped_type(fields), STRICT_JSON_OPTIONS)
 
 
 def _closes_as_one_value(text: Column) -> Column:
@@ -69,15 +71,16 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object; ``parsed`` is ``parse_wrapped(text)``."""
     return (
         parsed.isNotNull()
-        & (F.size(parsed) == 1)
-        & F.get(parsed, 0).isNotNull()
+        & parsed.getField("corrupt").isNull()
+        & F.coalesce(F.size(parsed.getField("v")) == 1, F.lit(False))
+        & F.get(parsed.getField("v"), 0).isNotNull()
         & _closes_as_one_value(text)
     )
 
 
 def status_of(text: Column, parsed: Column, key: str = "task_id") -> Column:
     """Decoding status from the payload text and its wrapped parse."""
-    record_key = F.get(parsed, 0).getField(key)
+    record_key = F.get(parsed.getField("v"), 0).getField(key)
     return (
         F.when(is_blank(text), F.lit(EMPTY_PAYLOAD))
         .when(~is_json_object(text, parsed), F.lit(MALFORMED_JSON))
@@ -107,7 +110,7 @@ def decode_json(df, text_col: str, fields: Iterable[str] = RECORD_FIELDS, key: s
     )
     status = status_of(F.col("_text"), F.col("_parsed"), key)
     decoded = parsed.select(*keep, *(["_text"] if keep_text else []), status.alias("status"),
-                            F.get(F.col("_parsed"), 0).alias("_record"))
+                            F.get(F.col("_parsed.v"), 0).alias("_record"))
     has_record = F.col("status").isin(OK, MISSING_KEY)
     return decoded.select(
         *keep,

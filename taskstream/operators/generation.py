@@ -136,6 +136,8 @@ class TransformersModel:
         self.torch = torch
 
     def generate(self, prompt: str, settings: GenerationSettings, seeds: Sequence[int]) -> list[str]:
+        if len(self.tokenizer(prompt)["input_ids"]) >= settings.max_length:
+            return [prompt] * len(seeds)  # no room for a completion
         outputs = []
         for seed in seeds:
             self.torch.manual_seed(seed)
@@ -152,18 +154,17 @@ _MODELS: dict[str, object] = {}
 
 
 def load_model(name: str):
-    """The model for ``name``, loaded once per Python worker."""
+    """The model for ``name``, loaded once per Python worker; raises if it can't be loaded."""
     if name not in _MODELS:
-        model = None
-        if name != "prompt-echo":
-            try:
-                model = TransformersModel(name)
-            except Exception:  # the library or the weights are not available here
-                model = None
-        _MODELS[name] = model or PromptEchoModel()
+        _MODELS[name] = TransformersModel(name)
     return _MODELS[name]
 
 
+def load_stand_in(name: str):
+    """The stand-in model under any name, for callers who ask to run without the real one."""
+    return PromptEchoModel()
+
+
 OUTPUT_SCHEMA = "task_id string, sequence_index int, generated_text string, error string"
 
 
@@ -200,7 +201,7 @@ def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettin
     ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
     carry = tuple(carry)
-    spread = prompts.select(KEY, "prompt", *carry).repartition(partitions, KEY)
+    spread = prompts.select(KEY, "prompt", *carry).repartition(partitions, KEY, "prompt", *carry)
     carried_types = {f.name: f.dataType.simpleString() for f in spread.schema.fields}
     schema = ", ".join(
         [f"{KEY} string"] + [f"{c} {carried_types[c]}" for c in carry]
@@ -214,25 +215,18 @@ def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettin
     return spread.mapInPandas(run, schema)
 
 
-# Largest settings table a sweep accepts; each configuration multiplies the work.
-MAX_SWEEP_CONFIGS = 1_000
-
-
 def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Callable = load_model,
                      partitions: int | None = None) -> DataFrame:
     """Completions for every prompt under every configuration, tagged with config_id and model.
 
-    The configurations are a small settings table, checked against ``MAX_SWEEP_CONFIGS``
-    and read once; every partition of prompts runs each configuration in turn.
+    The configurations are a settings table, read once; every partition of prompts runs each configuration in turn.
     """
-    configs = settings_table.orderBy("config_id").limit(MAX_SWEEP_CONFIGS + 1).collect()
-    if len(configs) > MAX_SWEEP_CONFIGS:
-        raise ValueError(f"more than {MAX_SWEEP_CONFIGS} generation configurations")
+    configs = settings_table.orderBy("config_id").collect()
     all_settings = [GenerationSettings.from_row(r) for r in configs]
     spark = prompts.sparkSession
     ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
-    spread = prompts.select(KEY, "prompt").repartition(partitions, KEY)
+    spread = prompts.select(KEY, "prompt").repartition(partitions, KEY, "prompt")
     schema = "config_id long, model string, " + OUTPUT_SCHEMA
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,20 +1,23 @@
-"""Generation jobs over the stored task table."""
+"""Generation jobs over the stored task table.
+
+They run the stand-in model unless the caller passes ``loader=load_model`` for the real one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskstream.operators.generation import generate, generation_sweep as sweep, settings_for
+from taskstream.operators.generation import generate, generation_sweep as sweep, load_stand_in, settings_for
 from taskstream.operators.records import select_prompts
 from taskstream.plans import inputs
 
 
-def generate_completions(spark: SparkSession, tables_dir: str, config_id: int = 1) -> DataFrame:
+def generate_completions(spark: SparkSession, tables_dir: str, config_id: int = 1, loader=load_stand_in) -> DataFrame:
     """Completions for every stored prompt under one settings configuration."""
     settings = settings_for(inputs.settings(spark, tables_dir), config_id)
-    return generate(select_prompts(inputs.stored(spark, tables_dir)), settings)
+    return generate(select_prompts(inputs.stored(spark, tables_dir)), settings, loader)
 
 
-def generation_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generation_sweep(spark: SparkSession, tables_dir: str, loader=load_stand_in) -> DataFrame:
     """Completions for every stored prompt under every settings configuration."""
-    return sweep(select_prompts(inputs.stored(spark, tables_dir)), inputs.settings(spark, tables_dir))
+    return sweep(select_prompts(inputs.stored(spark, tables_dir)), inputs.settings(spark, tables_dir), loader)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskstream.operators.generation import settings_for
+from taskstream.operators.generation import load_stand_in, settings_for
 from taskstream.plans import inputs
 from taskstream.plans.inputs import TOPIC_FILE
 from taskstream.plans.table_jobs import stored_table
@@ -47,11 +47,11 @@ def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_hourly_counts(spark, f"{run_dir}/counts")
 
 
-def stream_generate_changed_tasks(spark: SparkSession, tables_dir: str, config_id: int = 1) -> DataFrame:
+def stream_generate_changed_tasks(spark: SparkSession, tables_dir: str, config_id: int = 1, loader=load_stand_in) -> DataFrame:
     """Stream the topic and generate completions once for each new or changed prompt of a task."""
     run_dir = new_run_dir(spark, "changed-prompts")
     seed_prompt_state(inputs.stored(spark, tables_dir), f"{run_dir}/state")
     settings = settings_for(inputs.settings(spark, tables_dir), config_id)
     generate_changed_stream(topic_stream(spark, tables_dir), f"{run_dir}/completions", f"{run_dir}/state",
-                            f"{run_dir}/checkpoint", settings)
+                            f"{run_dir}/checkpoint", settings, loader)
     return read_completions(spark, f"{run_dir}/completions")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from taskstream.operators.keyed import latest_by_key
 from taskstream.schema import KEY, RECORD_FIELDS, TABLE_FILE_SCHEMA, VERSION_FIELDS
+from taskstream.workspace import path_exists
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
@@ -59,11 +60,7 @@ class KeyedTable:
         return self
 
     def _exists(self) -> bool:
-        try:
-            self.spark.read.schema(TABLE_FILE_SCHEMA).parquet(self.location).limit(0).collect()
-            return True
-        except Exception:  # no table folder yet
-            return False
+        return path_exists(self.spark, self.location)
 
     def _segment_path(self, segment: str) -> str:
         return f"{self.location}/segment={segment}"
@@ -93,9 +90,16 @@ class KeyedTable:
         Records without a usable key (null or '') are skipped. Several different records
         for one key within the batch resolve to one of them, whole and deterministically.
         The write time is the version, so the batch outranks older messages. Passing the
-        same ``segment`` again replaces that write, which makes a retried upsert harmless.
+        same ``segment`` again replaces that write and keeps its first version, so a retried
+        upsert leaves later writes in force.
         """
         segment = segment or f"upsert-{uuid.uuid4().hex}"
+        if version_ts is None:
+            version_ts = F.current_timestamp()
+            if path_exists(self.spark, self._segment_path(segment)):
+                written = self.spark.read.schema(TABLE_FILE_SCHEMA).parquet(self._segment_path(segment))
+                micros = written.agg(F.min(F.unix_micros("_ts"))).first()[0]
+                version_ts = version_ts if micros is None else F.timestamp_micros(F.lit(micros))
         usable = records.where(F.col(self.key).isNotNull() & (F.col(self.key) != ""))
         values = [f for f in self.fields if f != self.key]
         one_per_key = usable.groupBy(self.key).agg(F.max(F.struct(*values)).alias("_r")).select(
@@ -104,7 +108,7 @@ class KeyedTable:
         self.write_segment(
             one_per_key.select(
                 *self.fields,
-                (version_ts if version_ts is not None else F.current_timestamp()).alias("_ts"),
+                version_ts.alias("_ts"),
                 F.lit(None).cast("int").alias("_partition"),
                 F.lit(None).cast("long").alias("_offset"),
             ),

@@ -1,28 +1,39 @@
 """Publishing task records to a topic: one message per record, appended.
 
 Each message carries the record as UTF-8 JSON with nulls written out, keyed by the
-task_id, in the partition the key's hash picks. For a file-backed topic the offset is
-the partition's previous greatest offset plus one plus a unique non-negative row
-number, which keeps offsets increasing per partition without a global sort. It
-assumes one publisher at a time. Publishing twice appends twice.
+task_id, in the partition the key's hash picks. In a file-backed topic, offsets follow the
+partition's previous greatest offset without gaps: rows are counted per chunk of the input,
+and each chunk numbers its own. It assumes one publisher at a time. Publishing twice appends
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskstream.functions.encode import encode_json
 from taskstream.schema import ENVELOPE_SCHEMA, KEY, RECORD_FIELDS
+from taskstream.workspace import path_exists, stage
 
 
-def _previous_offsets(spark: SparkSession, topic_path: str) -> DataFrame | None:
-    try:
+def _with_offsets(messages: DataFrame, topic_path: str) -> DataFrame:
+    """Messages numbered within their topic partition, after those already there."""
+    spark = messages.sparkSession
+    chunked = messages.select("*", F.spark_partition_id().alias("_chunk"), F.monotonically_increasing_id().alias("_n"))
+    chunked = stage(chunked, spark, "publish")
+    before = Window.partitionBy("partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = chunked.groupBy("partition", "_chunk").count()
+    starts = counts.select("partition", "_chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    if path_exists(spark, topic_path):
         existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_path)
-        existing.limit(1).collect()
-    except Exception:  # a topic folder that does not exist yet has no offsets
-        return None
-    return existing.groupBy("partition").agg(F.max("offset").alias("_prev"))
+        previous = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+    else:
+        previous = spark.createDataFrame([], "partition int, _next long")
+    starts = starts.join(previous, "partition", "left")
+    within = F.row_number().over(Window.partitionBy("partition", "_chunk").orderBy("_n")) - 1
+    offset = F.coalesce("_next", F.lit(0)) + F.col("_start") + F.col("_within")
+    return chunked.withColumn("_within", within).join(starts, ["partition", "_chunk"]).withColumn("offset", offset)
 
 
 def envelope(records: DataFrame, topic_name: str, partitions: int, key: str = KEY,
@@ -45,21 +56,9 @@ def publish(records: DataFrame, topic_path: str | None, topic_name: str = "code_
     With ``kafka_options`` the messages go to Kafka (key and value), which assigns
     partitions and offsets itself.
     """
-    spark = records.sparkSession
     messages = envelope(records, topic_name, partitions, key)
     if kafka_options is not None:
         messages.select("key", "value").write.format("kafka").options(topic=topic_name, **kafka_options).save()
         return
-    previous = _previous_offsets(spark, topic_path)
-    numbered = messages.withColumn("_n", F.monotonically_increasing_id())
-    if previous is not None:
-        # One row per topic partition: a small table of known size.
-        numbered = numbered.join(F.broadcast(previous), "partition", "left")
-    else:
-        numbered = numbered.withColumn("_prev", F.lit(None).cast("long"))
-    out = numbered.select(
-        "key", "value", "topic", "partition",
-        (F.coalesce(F.col("_prev"), F.lit(-1)) + 1 + F.col("_n")).alias("offset"),
-        "timestamp", "timestampType",
-    )
+    out = _with_offsets(messages, topic_path).select(*ENVELOPE_SCHEMA.fieldNames())
     out.write.mode("append").parquet(topic_path)

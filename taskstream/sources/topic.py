@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskstream.schema import ENVELOPE_SCHEMA
+from taskstream.workspace import path_exists
 
 
 def read_topic(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
@@ -60,19 +61,14 @@ def save_start_mark(spark: SparkSession, path: str, checkpoint: str, file_glob:
     skips messages that arrived while it was down nor shows old ones again.
     """
     mark_dir = _mark_path(checkpoint)
-    try:
-        saved = spark.read.json(mark_dir).first()
-    except Exception:  # the mark does not exist yet
-        saved = None
-    if saved is not None:
-        return int(saved["mark_ms"])
+    if path_exists(spark, mark_dir):
+        return int(spark.read.schema("mark_ms long").json(mark_dir).first()["mark_ms"])
     files = spark.read.format("binaryFile")
     if file_glob:
         files = files.option("pathGlobFilter", file_glob)
-    try:
+    newest = None
+    if path_exists(spark, path):
         newest = files.load(path).agg(F.max(F.unix_millis("modificationTime")).alias("m")).first()["m"]
-    except Exception:  # an empty or missing folder has no files yet
-        newest = None
     mark_ms = 0 if newest is None else int(newest)
     spark.createDataFrame([(mark_ms,)], "mark_ms long").coalesce(1).write.mode("errorifexists").json(mark_dir)
     return mark_ms

@@ -25,6 +25,7 @@ from taskstream.operators.keyed import latest_by_key
 from taskstream.operators.messages import VERSION_ORDER, decode_messages, distinct_positions
 from taskstream.schema import KEY, OK, POSITION, RECORD_FIELDS
 from taskstream.sinks.table import KeyedTable
+from taskstream.workspace import path_exists
 
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "status", "payload")
 
@@ -108,9 +109,8 @@ def ingest_stream(
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Rejected messages held in the quarantine, once per position."""
-    try:
-        held = spark.read.parquet(quarantine_path)
-    except Exception:  # nothing quarantined yet
-        schema = "topic string, partition int, offset bigint, timestamp timestamp, status string, payload string"
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, status string, payload string"
+    if not path_exists(spark, quarantine_path):  # nothing quarantined yet
         return spark.createDataFrame([], schema)
+    held = spark.read.schema(schema).parquet(quarantine_path)
     return distinct_positions(held.select(*QUARANTINE_COLUMNS))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,7 @@ from taskstream.functions.payload import payload_text
 from taskstream.operators.messages import decode_messages
 from taskstream.schema import KEY, POSITION
 from taskstream.sources.progress import progress_frame
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from taskstream.workspace import path_exists
 
 
 def raw_payloads(stream: DataFrame) -> DataFrame:
@@ -122,26 +114,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def count_batches(stream: DataFrame, counts: dict[int, int], checkpoint: str) -> StreamingQuery:
     """Drain the stream and count the rows of each micro-batch into ``counts`` (batch id -> rows).
 
-    Rows are counted by an observed metric while the batch is read, so no batch is read
-    a second time, and the sink discards them. The counts come from the run's progress
-    reports, which Spark keeps for the last ``spark.sql.streaming.numRecentProgressUpdates``
-    batches; a run with more batches than that raises rather than lose counts.
+    The count is the only read of a batch, and it is taken before the batch commits, so a run of
+    any number of batches loses none.
     """
-    spark = stream.sparkSession
-    metric = f"batch_rows_{uuid.uuid4().hex[:8]}"
-    observed = stream.observe(metric, F.count(F.lit(1)).alias("rows"))
-    query = _run(observed.writeStream.format("noop"), checkpoint, available_now=True)
-    progress = query.recentProgress
-    kept = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    if len(progress) >= kept:
-        raise RuntimeError(
-            f"the run had at least {kept} batches, more than its progress history keeps; "
-            "raise spark.sql.streaming.numRecentProgressUpdates or bound the run"
-        )
-    for p in progress:
-        rows = p.observedMetrics.get(metric)
-        counts[int(p.batchId)] = int(rows["rows"]) if rows is not None else int(p.numInputRows)
-    return query
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts[batch_id] = batch.count()
+
+    return _run(stream.writeStream.foreachBatch(count), checkpoint, available_now=True)
 
 
 def batch_counts_frame(spark: SparkSession, counts: dict[int, int]) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from taskstream.operators.generation import (
+    load_stand_in,
     GenerationSettings,
     PromptEchoModel,
     generate,
@@ -26,7 +27,7 @@ def sampling(n=2, **kw):
 
 
 def test_rows_per_prompt_and_errors(prompts):
-    rows = generate(prompts, sampling()).collect()
+    rows = generate(prompts, sampling(), load_stand_in).collect()
     assert sorted((r["task_id"], r["sequence_index"]) for r in rows) == sorted(
         (k, i) for k, _ in PROMPTS for i in range(2))
     by_id = {(r["task_id"], r["sequence_index"]): r for r in rows}
@@ -41,15 +42,15 @@ def test_rows_per_prompt_and_errors(prompts):
 
 
 def test_same_rows_under_any_partitioning(prompts):
-    one = {tuple(r) for r in generate(prompts, sampling(3), partitions=1).collect()}
-    many = {tuple(r) for r in generate(prompts.repartition(4), sampling(3), partitions=7).collect()}
+    one = {tuple(r) for r in generate(prompts, sampling(3), load_stand_in, partitions=1).collect()}
+    many = {tuple(r) for r in generate(prompts.repartition(4), sampling(3), load_stand_in, partitions=7).collect()}
     assert one == many
 
 
 def test_greedy_sequences_are_equal(prompts):
     greedy = GenerationSettings(model="prompt-echo", do_sample=False, top_k=None, temperature=None,
                                 top_p=None, num_return_sequences=3, max_length=40)
-    rows = generate(prompts.where("task_id = 'T/short'"), greedy).collect()
+    rows = generate(prompts.where("task_id = 'T/short'"), greedy, load_stand_in).collect()
     assert len({r["generated_text"] for r in rows}) == 1
 
 
@@ -76,9 +77,17 @@ def test_sweep_tags_every_configuration(spark, prompts, small_dir):
         "config_id long, model string, do_sample boolean, top_k int, temperature double, top_p double, "
         "num_return_sequences int, max_length int, seed long",
     )
-    rows = generation_sweep(prompts, configs).collect()
+    rows = generation_sweep(prompts, configs, load_stand_in).collect()
     assert len(rows) == len(PROMPTS) * (2 + 1)
     assert {r["config_id"] for r in rows} == {1, 2}
     table = generation_jobs.generate_completions(spark, small_dir).collect()
     stored = spark.read.parquet(f"{small_dir}/stored_tasks.parquet").count()
     assert len(table) == stored
+
+
+def test_a_model_that_cannot_load_raises(spark):
+    from taskstream.operators.generation import GenerationSettings, generate
+
+    prompts = spark.createDataFrame([("A", "p")], "task_id string, prompt string")
+    with pytest.raises(Exception):
+        generate(prompts, GenerationSettings(model="no-such/model")).collect()

@@ -38,6 +38,8 @@ CASES = [
     ('"text"', "malformed_json", None, None),
     ('[{"task_id":"a"}]', "malformed_json", None, None),
     ('{"task_id":"a","prompt":"line\nbreak"}', "malformed_json", None, None),
+    ('{"task_id":"a","prompt":"foo([{\n}]);"}', "malformed_json", None, None),
+    ('{"task_id":"a","prompt":"foo({[{\n}]});"}', "malformed_json", None, None),
     ("{'task_id':'a'}", "malformed_json", None, None),
     ('{"task_id":"a"} junk', "malformed_json", None, None),
     ('{"task_id":"a"} {"task_id":"b"}', "malformed_json", None, None),
@@ -106,3 +108,12 @@ def test_json_field_types(spark):
         "a": "string", "b": "number", "c": "boolean", "d": "array", "e": "object", "f": "null",
         "g": "string", "h": None,
     }
+
+
+def test_status_does_not_depend_on_the_fields_asked_for(spark):
+    rows = spark.createDataFrame([(i, p) for i, (p, *_) in enumerate(CASES) if not isinstance(p, bytes)], "i int, text string")
+    one, every = (
+        {r["i"]: r["status"] for r in decode_json(rows, "text", fields, keep=["i"]).collect()}
+        for fields in (["task_id"], RECORD_FIELDS)
+    )
+    assert one == every

@@ -221,7 +221,7 @@ def test_changed_prompt_generation(spark, odd_dir, odd_rows):
 
 
 def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
-    from taskstream.operators.generation import GenerationSettings
+    from taskstream.operators.generation import GenerationSettings, load_stand_in
     from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_state
 
     topic, stored = odd_rows
@@ -238,7 +238,7 @@ def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
         if condition is not None:
             source.where(condition).write.mode("append").parquet(f"{run_dir}/topic")
         generate_changed_stream(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/out", f"{run_dir}/state",
-                                f"{run_dir}/checkpoint", settings)
+                                f"{run_dir}/checkpoint", settings, load_stand_in)
     rows = read_completions(spark, f"{run_dir}/out").collect()
     assert {(r["task_id"], r["partition"], r["offset"]) for r in rows} == want
     assert len(rows) == len(want)

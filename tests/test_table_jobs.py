@@ -269,3 +269,10 @@ def test_daily_ingest_twice_doubles_topic_and_keeps_table(spark, run_dir, small_
     assert published.count() == 2 * topic_once
     positions = published.select("partition", "offset").collect()
     assert len(set(positions)) == len(positions)
+
+
+def test_a_retried_upsert_leaves_later_writes_in_force(spark, run_dir):
+    table = KeyedTable(spark, f"{run_dir}/table").ensure()
+    for segment, prompt in (("s1", "old"), ("s2", "new"), ("s1", "old")):
+        table.upsert(records_frame(spark, [record("A", prompt=prompt)]), segment=segment)
+    assert [r["prompt"] for r in table.read().collect()] == ["new"]

@@ -193,3 +193,22 @@ def test_dedup_is_idempotent(spark, run_dir, small_dir):
     once.write.parquet(f"{run_dir}/once")
     twice = distinct_positions(read_topic(spark, f"{run_dir}/once"))
     assert Counter(map(tuple, twice.collect())) == Counter(map(tuple, once.collect()))
+
+
+def test_published_offsets_have_no_gaps_and_errors_are_not_absence(spark, run_dir):
+    import pytest
+
+    from taskstream.sinks.topic import publish
+    from tests.builders import record, records_frame
+
+    records = records_frame(spark, [record(f"T/{i}", prompt="p") for i in range(40)]).repartition(3)
+    for _ in range(2):
+        publish(records, f"{run_dir}/topic", partitions=3)
+    offsets = {}
+    for r in spark.read.parquet(f"{run_dir}/topic").collect():
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+    assert all(sorted(o) == list(range(len(o))) for o in offsets.values())
+    assert sum(map(len, offsets.values())) == 80
+    spark.sql("select 'x' as v").write.text(f"{run_dir}/broken")
+    with pytest.raises(Exception):
+        publish(records, f"{run_dir}/broken")
