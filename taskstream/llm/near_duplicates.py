@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from taskstream.llm.components import connected_components
-from taskstream.llm.text import LOWER, Chunk, chunks, mix, powers, runs_of_words, within_texts
+from taskstream.llm.text import LOWER, Chunk, chunks, mix, powers, runs_of_words
 from taskstream.workspace import stage
 
 BANDS = 32
