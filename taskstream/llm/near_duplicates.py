@@ -7,7 +7,8 @@ of a band become candidates, and every link is confirmed on the full sets.
 
 Groups are never expanded into all pairs. Documents with equal sets count as one. In a bucket,
 every member is first compared with one hub, which differs from band to band; members that these
-links have joined need no further comparison, and only what is left apart is compared pair by pair.
+links have joined need no further comparison. What is left apart is compared only where two
+documents share one of the shingles that are rarest among them, as every linked pair does.
 """
 
 from __future__ import annotations
@@ -116,6 +117,48 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def sharing_rare_shingles(member: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of different components that can still have the similarity asked for.
+
+    ``member`` has ``doc_id``, ``component`` and ``outside``; a pair has at least one document that
+    is ``outside``. With its shingles put in one order for all, rarest first, a document that has to
+    share ``o`` of its ``n`` shingles with another shares one of the first ``n - o + 1``. What sets a
+    document apart from its group comes first, so few pairs remain, and none with a link is lost.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                sets = [s.view(np.int64) for s in shingle_sets(chunk, words)]
+                ids = np.repeat(batch.column("doc_id").slice(chunk.first, len(chunk)).to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets))], ["doc_id", "shingle"])
+
+    held = texts.join(member.select("doc_id"), "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingle long")
+    held = stage(held, texts.sparkSession, "shingles")
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ordered = (
+        held.join(common, "shingle", "left")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "shingle"))).alias("all"))
+        .withColumn("n", F.size("all"))
+    )
+    # The other one has at least ``percent`` percent of the shingles, all of them shared.
+    first = F.slice("all", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    first = ordered.select("doc_id", "n", F.posexplode(first).alias("place", "one")).where("one.holders > 1")
+    first = first.join(member, "doc_id").select("doc_id", "component", "outside", "n", "place", "one.shingle")
+    first = stage(first, texts.sparkSession, "rare-shingles")
+
+    x, y = first.where("outside").alias("x"), first.alias("y")
+    shared = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent))
+    return (
+        x.join(y, "shingle")
+        .where("x.component <> y.component and (not y.outside or x.doc_id < y.doc_id)")
+        .where((F.col("x.place") <= F.col("x.n") - shared) & (F.col("y.place") <= F.col("y.n") - shared))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -168,20 +211,16 @@ def near_duplicate_groups(
     links = links.unionAll(stage(verified(second, texts, words, percent), spark, "links"))
     groups = stage(connected_components(links), spark, "groups")
 
-    # What one bucket still holds in several groups is compared pair by pair.
+    # What one bucket still holds in several groups may have links that no hub shows.
     member = shared.join(groups, shared.doc_id == groups.node, "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    member = stage(member.join(mixed.select("key"), "key", "left_semi"), spark, "mixed-buckets")
-    left = member.select("key", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "component")))
-    third = (
-        left.join(member, "key")
-        .where("doc_id_a < doc_id and component_a <> component")
-        .where(F.least("n_shingles_a", "n_shingles") * 100 >= F.greatest("n_shingles_a", "n_shingles") * percent)
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"))
-        .distinct()
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
+    sizes = member.groupBy("key", "component").count()
+    mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+    member = member.join(mixed.where("n > 1").select("key", "main"), "key")
+    member = member.groupBy("doc_id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    member = stage(member, spark, "mixed-buckets")
+    third = stage(sharing_rare_shingles(member, texts, words, percent), spark, "last-candidates")
     seen = to_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     third = third.join(seen, ["a", "b"], "left_anti")
     links = links.unionAll(stage(verified(third, texts, words, percent), spark, "links"))
