@@ -235,3 +235,14 @@ def field_change_counts(topic: DataFrame, stored: DataFrame, bucket_us: int = HO
         F.count(F.lit(1)).alias("changes"), F.count_distinct(KEY).alias("tasks")
     )
     return changes.select("field", "changes", "tasks", total.scalar().alias("versions"))
+
+
+def items_to_publish(chosen: DataFrame, table: DataFrame) -> DataFrame:
+    """One conformed item of each task_id none of whose items equals the table's row in every field."""
+    item, row = chosen.alias("item"), table.alias("row")
+    equal = F.col(f"item.{KEY}") == F.col(f"row.{KEY}")
+    for field in VALUE_FIELDS:
+        equal = equal & F.col(f"item.{field}").eqNullSafe(F.col(f"row.{field}"))
+    current = item.join(row, equal, "left_semi").select(KEY)
+    changed = chosen.join(current, KEY, "left_anti").groupBy(KEY).agg(F.max(F.struct(*VALUE_FIELDS)).alias("item"))
+    return changed.select(KEY, "item.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taskstream.functions.encode import encode_json
 from taskstream.functions.payload import decode_json, payload_text
-from taskstream.operators import profiles, records
+from taskstream.operators import profiles, records, versions
 from taskstream.plans import inputs
 from taskstream.schema import ENVELOPE_SCHEMA, KEY, RECORD_FIELDS
 from taskstream.sinks.table import KeyedTable, ensure_namespace
@@ -59,6 +59,20 @@ def publish_tasks(spark: SparkSession, tables_dir: str, language: str = "python"
     return published.select(payload_text(F.col("key")).alias(KEY), payload_text(F.col("value")).alias("payload"))
 
 
+def publish_changed_items(spark: SparkSession, tables_dir: str, language: str = "python", split: str = "test") -> DataFrame:
+    """Append to a topic only the items of one split that the table lacks or holds differently.
+
+    The table is the stored one after the topic's messages. Once these messages are ingested, a
+    second run finds nothing to publish.
+    """
+    topic_dir = new_run_dir(spark, "changed-items")
+    chosen = records.conform(select_items(inputs.items(spark, tables_dir), language, split)).where(F.col(KEY) != "")
+    held = versions.table_after(inputs.topic(spark, tables_dir), inputs.stored(spark, tables_dir))
+    publish(versions.items_to_publish(chosen, held), topic_dir)
+    published = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_dir)
+    return published.select(payload_text(F.col("key")).alias(KEY), payload_text(F.col("value")).alias("payload"))
+
+
 def daily_ingest(spark: SparkSession, tables_dir: str, language: str = "python", split: str = "test",
                  run_dir: str | None = None) -> DataFrame:
     """The scheduled run: conform and publish one split, then stream the topic into the table.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taskstream.operators import progress
+from taskstream.operators.lag import partition_lag
 from taskstream.plans import inputs
 
 
@@ -36,3 +37,8 @@ def source_offset_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def empty_batch_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per query run: distinct batches, those that read no rows, and their share, to spot idle triggering."""
     return progress.empty_batch_share(inputs.progress(spark, tables_dir))
+
+
+def topic_partition_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest and topic partition, the messages after its last committed offset, to alert on a stalled stream."""
+    return partition_lag(inputs.table(spark, tables_dir, "ingest_progress"), inputs.topic(spark, tables_dir))

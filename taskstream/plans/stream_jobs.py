@@ -15,7 +15,7 @@ from taskstream.plans.table_jobs import stored_table
 from taskstream.sources.topic import read_topic_stream
 from taskstream.streaming.counts import hourly_counts_stream, read_hourly_counts
 from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_state
-from taskstream.streaming.ingest import ingest_stream
+from taskstream.streaming.ingest import ingest_stream, read_quarantine, replay_quarantine
 from taskstream.streaming.monitor import archive_json, read_archive
 from taskstream.workspace import new_run_dir
 
@@ -33,6 +33,17 @@ def ingest_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic, then replay its quarantine with the repaired payloads into the same table."""
+    run_dir = new_run_dir(spark, "replay")
+    table = stored_table(spark, tables_dir)
+    ingest_stream(topic_stream(spark, tables_dir), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    held = read_quarantine(spark, f"{run_dir}/quarantine")
+    repairs = inputs.table(spark, tables_dir, "repaired_messages")
+    replay_quarantine(held, repairs, table, f"{run_dir}/still-quarantined", "replay")
+    return table.read()
+
+
 def archive_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every raw payload as checkpointed JSON-lines files and read the archive back."""
     run_dir = new_run_dir(spark, "archive")

@@ -114,3 +114,17 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     held = spark.read.schema(schema).parquet(quarantine_path)
     return distinct_positions(held.select(*QUARANTINE_COLUMNS))
+
+
+def replay_quarantine(held: DataFrame, repairs: DataFrame, table: KeyedTable, quarantine_path: str, segment: str) -> None:
+    """Upsert quarantined messages whose payload was repaired; the others go to a new quarantine.
+
+    ``held`` comes from ``read_quarantine``; ``repairs`` has the position of a message, its new
+    ``value`` and ``repaired_at``, and the latest repair counts. A repaired message keeps its own time
+    and position, so it never replaces a newer row, and a second replay changes nothing. The new
+    quarantine holds the payload that was tried last.
+    """
+    latest = latest_by_key(repairs, POSITION, ["repaired_at"], ["value", "repaired_at"])
+    value = F.when(F.col("repaired_at").isNotNull(), F.col("value")).otherwise(F.encode("payload", "UTF-8"))
+    batch = held.join(latest, list(POSITION), "left").select(*POSITION, "timestamp", value.alias("value"))
+    ingest_batch(batch, table, quarantine_path, segment)
