@@ -14,7 +14,7 @@ from taskstream.llm.language import identify_language, language_dictionaries
 from taskstream.llm.line_frequency import quality_rules
 from taskstream.llm.line_windows import drop_repeated_windows
 from taskstream.llm.mixing import mix_sources
-from taskstream.llm.near_duplicates import near_duplicate_groups
+from taskstream.llm.near_duplicates import near_duplicate_groups, sharing_rare_shingles
 from taskstream.llm.nearest import top_k
 from taskstream.llm.packing import pack_documents
 from taskstream.llm.repeated_passages import drop_repeated_passages
@@ -229,3 +229,21 @@ def test_pipeline_runs_each_stage(spark, small_dir):
         before = docs.count()
     packed = corpus_pipeline.packed(spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_rare_shingles_lose_no_link_between_groups(spark):
+    pick = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(60):  # near copies around the limit, of several lengths
+        words = [w if pick.random() > 0.07 else f"x{pick.randrange(40)}" for w in base[: pick.randrange(48, 61)]]
+        texts[i] = " ".join(words)
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in texts.items()}
+    linked = {
+        (a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    # Even ids are one component, odd ids are apart from it and from each other.
+    member = spark.createDataFrame([(i, i if i % 2 else 0, bool(i % 2)) for i in texts], "doc_id long, component long, outside boolean")
+    found = sharing_rare_shingles(member, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2, 80)
+    apart = {(a, b) for a, b in linked if a % 2 or b % 2}
+    assert apart and apart <= {(r.a, r.b) for r in found.collect()}
