@@ -13,7 +13,6 @@ from taskstream.llm.line_windows import drop_repeated_windows
 from taskstream.llm.mixing import mix_sources
 from taskstream.llm.near_duplicates import near_duplicate_groups
 from taskstream.llm.packing import pack_documents
-from taskstream.llm.queries import TARGET_SHARES
 from taskstream.llm.tokens import word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.plans.inputs import table
@@ -43,8 +42,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample with target shares of sources, languages and topics."""
-    return mix_sources(docs, TARGET_SHARES).select(docs.columns)
+    """A sample in which large sources, languages and topics count for less."""
+    return mix_sources(docs).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ TOPICS = 8
 TOPIC_SAMPLE = 2000
 BUCKETS = 256
 MAX_LOSS = 0.02
+DAMPING = 0.75
 
 
 def word_profile(chunk: Chunk) -> np.ndarray:
@@ -92,18 +93,20 @@ def weigh(docs: DataFrame, topics: Topics) -> DataFrame:
     return docs.mapInArrow(run, "id long, source string, lang string, topic string, words long")
 
 
-def rake(mass: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
-    """Factors for each cell of ``mass`` that give every axis its target shares, as far as cells allow."""
+def rake(mass: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
+    """Factors for each cell of ``mass`` that give every margin its target shares, as far as cells allow.
+
+    ``places`` has, for each margin, where in its targets each cell belongs.
+    """
     fitted = mass / max(mass.sum(), 1e-12)
     for _ in range(rounds):
         before = fitted
-        for axis, target in enumerate(targets):
-            others = tuple(i for i in range(mass.ndim) if i != axis)
-            margin = fitted.sum(axis=others)
+        for at, target in zip(places, targets, strict=True):
+            margin = np.bincount(at, fitted, len(target))
             want = np.where(margin > 0, target, 0)
             factor = np.where(margin > 0, want / max(want.sum(), 1e-12) / np.maximum(margin, 1e-300), 0)
-            fitted = fitted * np.expand_dims(factor, others)
-        if np.abs(fitted - before).max() < 1e-9:
+            fitted = fitted * factor[at]
+        if np.abs(fitted - before).max(initial=0) < 1e-9:
             break
     return np.divide(fitted, mass, out=np.zeros_like(fitted), where=mass > 0)
 
@@ -120,7 +123,7 @@ def scale(factor: np.ndarray, mass: np.ndarray, loss: float = MAX_LOSS) -> float
 
 def mix_sources(
     docs: DataFrame,
-    shares: dict[str, dict[str, float]],
+    shares: dict[str, dict[str, float]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -129,10 +132,13 @@ def mix_sources(
 ) -> DataFrame:
     """A sample of ``docs`` whose words have the target shares of sources, languages and topics.
 
-    ``shares`` maps "source" and "lang" to target shares by value. Values that aren't listed count
-    together as "other", which gets what the listed shares leave of 1; a margin without a list keeps
-    what it has. Topics are eight clusters of word use within the languages. Their shares are moved
-    towards each other: each is proportional to the topic's words to the power of 3/4.
+    Without ``shares``, the targets follow from ``docs``: the shares of all sources, of all languages
+    and of all topics are moved towards each other, each proportional to its words to the power of
+    3/4. So a dominant source counts for less, whatever its name, and none is left out. Topics are
+    eight clusters of word use within the languages.
+
+    ``shares`` can map "source" or "lang" to target shares by value instead. Values that such a list
+    doesn't name count together as "other", which gets what the listed shares leave of 1.
 
     As much is kept as the targets allow: a few combinations may be too scarce for their share, and
     those are kept whole as long as this costs the sample no more than 2 % of its words. A document's
@@ -142,38 +148,39 @@ def mix_sources(
     Returns the columns of ``docs`` and ``sampling_weight`` (one over the document's chance), which
     replaces a column of that name. A null source or language is "other". Texts without a word share
     the chance of their combination, or stay if it has no words at all. Rows without an id are left
-    out; rows that repeat an id stay or go together. The table of combinations is bounded by the
-    values that ``shares`` lists, whatever the size of the data.
+    out; rows that repeat an id stay or go together. The driver holds the table of combinations that
+    occur, which grows with the number of sources and languages, not of documents.
     """
-    wanted = {m: shares.get(m, {}) for m in ("source", "lang")}
+    shares = shares or {}
 
-    def listed(margin: str, column: str):
-        return F.when(F.col(column).isin(*wanted[margin]), F.col(column)).otherwise(OTHER)
+    def value(margin: str, column: str):
+        name = F.col(column).cast("string")
+        known = name.isin(*shares[margin]) if margin in shares else name.isNotNull()
+        return F.when(known, name).otherwise(OTHER).alias(margin)
 
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),
-        listed("source", source_col).alias("source"),
-        listed("lang", lang_col).alias("lang"),
+        value("source", source_col),
+        value("lang", lang_col),
         F.col(text_col).alias("text"),
     ).where("id is not null")
     topics = learn_topics(rows)
     weighed = stage(weigh(rows, topics), docs.sparkSession, "document-weights")
-    cells = weighed.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect()
-
-    values = [[*wanted["source"], OTHER], [*wanted["lang"], OTHER], [f"topic{i}" for i in range(len(topics.centres))]]
-    at = [tuple(names.index(value) for names, value in zip(values, r[:3], strict=True)) for r in cells]
-    mass = np.zeros([len(v) for v in values])
-    for cell, r in zip(at, cells, strict=True):
-        mass[cell] = r.words
-    now = [mass.sum(axis=tuple(i for i in range(3) if i != axis)) for axis in range(3)]
-    targets = [now[0], now[1], now[2] ** 0.75]
-    for axis, margin in enumerate(wanted):
-        if wanted[margin]:
-            share = list(wanted[margin].values())
-            targets[axis] = np.array([*share, max(1 - sum(share), 0)])
-    factor = rake(mass, targets)
+    cells = sorted(weighed.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect())
+
+    mass = np.array([r.words for r in cells], float)
+    places, targets = [], []
+    for margin in ("source", "lang", "topic"):
+        names, at = np.unique(np.array([r[margin] for r in cells], str), return_inverse=True)
+        target = np.bincount(at, mass, len(names)) ** DAMPING
+        if margin in shares:
+            rest = max(1 - sum(shares[margin].values()), 0)
+            target = np.array([shares[margin].get(n, rest) for n in names.tolist()])
+        places.append(at)
+        targets.append(target)
+    factor = rake(mass, places, targets)
     chance = np.minimum(scale(factor, mass) * factor, 1)
-    chances = [(*r[:3], float(chance[cell]) if r.words else 1.0) for cell, r in zip(at, cells, strict=True)]
+    chances = [(*r[:3], float(c) if r.words else 1.0) for r, c in zip(cells, chance, strict=True)]
 
     table = docs.sparkSession.createDataFrame(chances, "source string, lang string, topic string, chance double")
     chosen = (

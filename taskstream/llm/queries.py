@@ -89,16 +89,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
 
 
-#: Target shares of words: less from the largest source, and languages evened out in part.
-TARGET_SHARES = {
-    "source": {"src0": 0.2},
-    "lang": {"en": 0.5, "de": 0.18, "fr": 0.17, "es": 0.15},
-}
-
-
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A sample of the documents with target shares of sources, languages and topics."""
-    return mix_sources(documents(spark, tables_dir), TARGET_SHARES).select(
+    """A sample of the documents in which large sources, languages and topics count for less."""
+    return mix_sources(documents(spark, tables_dir)).select(
         "doc_id", "source", "lang", "text", "sampling_weight"
     )
 

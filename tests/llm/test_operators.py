@@ -203,6 +203,17 @@ def test_mixing_reaches_the_target_shares(spark):
     assert {r.doc_id for r in mix_sources(docs.repartition(7), shares).collect()} == {r.doc_id for r in found}
 
 
+def test_mixing_lowers_the_largest_source_and_leaves_none_out(spark):
+    rng = random.Random(8)
+    sources = ["news"] * 8 + [f"site{i}" for i in range(12)]
+    rows = [(i, prose(rng, "en", 50), ["en", "en", "it", None][i % 4], sources[i // 4 % 20], "", 0, 0.0) for i in range(4000)]
+    found = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    count = Counter(r.source for r in found)
+    assert len(found) > 0.5 * len(rows)
+    assert set(count) == set(sources) and {r.lang for r in found} == {"en", "it", None}
+    assert count["news"] / len(found) < 0.33  # from 0.4
+
+
 def test_operators_take_empty_tables(spark, empty):
     vectors = spark.createDataFrame([], "vec_id long, v array<double>")
     folder = new_run_dir(spark, "archives")
