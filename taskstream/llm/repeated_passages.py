@@ -4,6 +4,9 @@ Windows of consecutive words are dealt to shards by content: each goes with the
 its runs of eight words, so equal windows meet in one shard, and neighbouring windows mostly travel
 together as one segment. Segments whose smallest run occurs once in the corpus can't repeat and stay
 out. Each shard indexes its distinct segments and reads them against the index.
+
+A run that very many segments share, as of a line on every page of a site, would fill a shard without
+bound. The windows of such segments are dealt out one by one, by a hash of all their words, and counted.
 """
 
 from __future__ import annotations
@@ -63,7 +66,13 @@ def find_segments(docs: DataFrame, window: int) -> DataFrame:
 
 
 def segment_texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The words of each distinct segment, read from the document that stands for it."""
+    """The words of each distinct segment, read from the document that stands for it.
+
+    Segments of a crowded anchor get ``keys`` instead, a hash of each window.
+    """
+    schema = pa.schema(
+        [("anchor", pa.int64()), ("segment", pa.int64()), ("copies", pa.int64()), ("words", pa.string()), ("keys", pa.list_(pa.int64()))]
+    )
 
     def run(batches):
         for batch in batches:
@@ -71,16 +80,35 @@ def segment_texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             for chunk in chunks(batch.column("text")):
                 data, _, begins = chunk.joined(np.ones(len(chunk.starts), bool))
                 ends = begins + chunk.lengths
-                data, rows = data.tobytes(), []
+                data, rows, keys = data.tobytes(), [], None
                 for first, own in zip(chunk.word_bounds, asked.slice(chunk.first, len(chunk)).to_pylist(), strict=False):
                     for s in own:
                         a = first + s["start"]
-                        rows.append((s["anchor"], s["segment"], s["copies"], data[begins[a] : ends[a + s["windows"] + window - 2]].decode()))
+                        if s["crowded"]:
+                            if keys is None:
+                                keys = runs_of_words(chunk.word_hashes(), window).view(np.int64)
+                            found = None, keys[a : a + s["windows"]]
+                        else:
+                            found = data[begins[a] : ends[a + s["windows"] + window - 2]].decode(), None
+                        rows.append((s["anchor"], s["segment"], s["copies"], *found))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["anchor", "segment", "copies", "words"])
+                    columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    asked = wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "segment", "copies", "start", "windows", "crowded")).alias("asked")
+    )
+    found = docs.join(asked, "doc_id").select("text", "asked")
+    return found.mapInArrow(run, "anchor long, segment long, copies long, words string, keys array<long>")
+
 
-    asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "segment", "copies", "start", "windows")).alias("asked"))
-    return docs.join(asked, "doc_id").select("text", "asked").mapInArrow(run, "anchor long, segment long, copies long, words string")
+def repeated_keys(texts: DataFrame) -> DataFrame:
+    """Like ``repeated_windows``, for segments that have ``keys``."""
+    windows = texts.select("anchor", "segment", "copies", F.posexplode("keys").alias("at", "key"))
+    again = windows.groupBy("anchor", "key").agg(F.sum("copies").alias("places")).where("places > 1").select("anchor", "key")
+    # Read back from a table, so that Spark can split the join where many segments share a window.
+    again = stage(again, texts.sparkSession, "repeated-keys")
+    return windows.join(again, ["anchor", "key"]).groupBy("anchor", "segment").agg(F.expr("bit_or(shiftleft(1L, at))").alias("mask"))
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -124,7 +152,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         if waiting:
             yield search(waiting)
 
-    shards = texts.repartition("anchor").sortWithinPartitions("anchor")
+    shards = texts.select("anchor", "segment", "copies", "words").repartition("anchor").sortWithinPartitions("anchor")
     return shards.mapInArrow(run, "anchor long, segment long, mask long")
 
 
@@ -143,12 +171,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     found = stage(find_segments(docs, window), spark, "segments")
-    shared = found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    crowded = F.col("count") * (window + ANCHOR_WORDS) > SHARD_WORDS
+    shared = found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor", crowded.alias("crowded"))
     found = stage(found.join(shared, "anchor"), spark, "shared-segments")
     distinct = found.groupBy("anchor", "segment").agg(
-        F.count("*").alias("copies"), F.first("doc_id").alias("doc_id"), F.first("start").alias("start"), F.first("windows").alias("windows")
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "start", "windows", "crowded"))
     )
-    again = stage(repeated_windows(segment_texts(docs, distinct, window), window), spark, "repeated-windows")
+    texts = stage(segment_texts(docs, distinct, window), spark, "segment-texts")
+    again = repeated_windows(texts.where("keys is null"), window).union(repeated_keys(texts.where("keys is not null")))
+    again = stage(again, spark, "repeated-windows")
     places = found.join(again, ["anchor", "segment"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "mask")).alias("places"))
 
     def run(batches):

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from taskstream.llm import queries
+from taskstream.llm import queries, repeated_passages
+from taskstream.llm.fm_index import FMIndex
 from taskstream.llm.language import identify_language, language_dictionaries
 from taskstream.llm.line_frequency import quality_rules
 from taskstream.llm.line_windows import drop_repeated_windows
@@ -83,6 +84,22 @@ def test_repeated_passages_match_a_count_of_all_windows(docs, texts):
     assert any(removed for _, removed, _ in found.values())
 
 
+def test_a_line_in_every_document_fills_no_index(spark, monkeypatch):
+    rng = random.Random(9)
+    line = prose(rng, "en", 30)
+    texts = [f"{prose(rng, 'en', 40)} {line} {prose(rng, 'de', 40)}" for _ in range(400)]
+    texts += [t[len(t) // 4 :] for t in texts[:40]]
+
+    def small_index(words, bounds, length):
+        assert len(words) < 5000
+        return FMIndex(words, bounds, length)
+
+    monkeypatch.setattr(repeated_passages, "FMIndex", small_index)
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 2000)
+    rows = [(i, t, "en", None, "", 0, 0.0) for i, t in enumerate(texts)]
+    test_repeated_passages_match_a_count_of_all_windows(spark.createDataFrame(rows, SCHEMA), texts)
+
+
 def test_quality_statistics_and_frequent_lines(spark, docs, texts):
     found = {r.doc_id: r for r in quality_rules(docs).collect()}
     for i, text in enumerate(texts):
