@@ -7,6 +7,7 @@ probabilities that follow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,10 @@ from taskstream.workspace import stage
 
 OTHER = "other"
 TOPICS = 8
-TOPIC_SAMPLE = 2000
+PASSES = 20
+SETTLED = 0.01
 BUCKETS = 256
+STEPS = 65535
 MAX_LOSS = 0.02
 DAMPING = 0.75
 
@@ -33,6 +36,24 @@ def word_profile(chunk: Chunk) -> np.ndarray:
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
 
 
+def profile_documents(docs: DataFrame) -> DataFrame:
+    """``id``, ``source``, ``lang``, number of words and word profile (as 16-bit integers) of each document."""
+
+    def run(batches):
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                keys = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "source", "lang")]
+                steps = np.rint(word_profile(chunk) * STEPS).astype(np.uint16)
+                columns = [*keys, pa.array(np.diff(chunk.word_bounds), pa.int64()), pa.array([x.tobytes() for x in steps], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "source", "lang", "words", "profile"])
+
+    return docs.mapInArrow(run, "id long, source string, lang string, words long, profile binary")
+
+
+def profiles_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.int64)
+
+
 @dataclass
 class Topics:
     """Clusters of word use, apart from what is common to a language."""
@@ -40,57 +61,94 @@ class Topics:
     usual: dict[str, np.ndarray]  # the mean profile of each language
     centres: np.ndarray
 
-    def of(self, profiles: np.ndarray, langs: list[str]) -> np.ndarray:
+    def rest(self, batch: pa.RecordBatch) -> np.ndarray:
+        """How each profile differs from what is usual in its language."""
+        none = np.zeros(BUCKETS, np.int64)
+        return profiles_of(batch) - np.array([self.usual.get(x, none) for x in batch.column("lang").to_pylist()]).reshape(-1, BUCKETS)
+
+    def of(self, rest: np.ndarray) -> np.ndarray:
         """The cluster of each profile."""
-        none = np.zeros(BUCKETS)
-        rest = profiles - np.array([self.usual.get(x, none) for x in langs]).reshape(-1, BUCKETS)
         return (rest @ self.centres.T).argmax(axis=1)
 
 
-def learn_topics(rows: DataFrame, topics: int = TOPICS) -> Topics:
-    """Learns ``topics`` clusters from about 2,000 documents (``id``, ``lang``, ``text``) chosen by id."""
+def totals(rows: DataFrame, labelled: Callable[[pa.RecordBatch], tuple[list, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The sum of all vectors of each label. They are integers, so the order of the rows doesn't matter."""
 
     def run(batches):
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                keys = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "lang")]
-                profiles = pa.array(list(word_profile(chunk)), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*keys, profiles], ["id", "lang", "profile"])
-
-    share = TOPIC_SAMPLE / max(rows.count(), 1)
-    sample = rows.select("id", "lang", "text").where(place("id") < share)
-    found = sorted(sample.mapInArrow(run, "id long, lang string, profile array<double>").collect())
-    profiles = np.array([r.profile for r in found]).reshape(-1, BUCKETS)
-    langs = np.array([r.lang for r in found], object)
-    usual = {x: profiles[langs == x].mean(axis=0) for x in set(langs)}
-    if not len(profiles):
+            labels, vectors = labelled(batch)
+            labels = np.array(labels, object)
+            for label in set(labels):
+                sums[label] = sums.get(label, 0) + vectors[labels == label].sum(axis=0)
+        for label, total in sums.items():
+            columns = [pa.array([str(label)] * len(total)), pa.array(np.arange(len(total))), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "place", "total"])
+
+    found: dict[str, list[int]] = {}
+    parts = rows.mapInArrow(run, "label string, place long, total long")
+    for r in sorted(parts.groupBy("label", "place").agg(F.sum("total").alias("total")).collect()):
+        found.setdefault(r.label, []).append(r.total)
+    return {label: np.array(total) for label, total in found.items()}
+
+
+def least_like(rows: DataFrame, topics: Topics) -> np.ndarray | None:
+    """The direction of the profile that is least like all centres; the first by id if there is none yet."""
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                rest = topics.rest(batch)
+                like = (rest @ topics.centres.T).max(axis=1, initial=-np.inf)
+                ids = batch.column("id").to_numpy()
+                at = np.lexsort([ids, like])[0]
+                columns = [pa.array([like[at]]), pa.array([ids[at]]), pa.array([rest[at]], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["like", "id", "rest"])
+
+    found = rows.mapInArrow(run, "like double, id long, rest array<long>").orderBy("like", "id").limit(1).collect()
+    return np.array(found[0].rest) / max(np.linalg.norm(found[0].rest), 1) if found else None
+
+
+def learn_topics(rows: DataFrame, topics: int = TOPICS) -> Topics:
+    """Learns ``topics`` clusters from all documents that have words (rows of ``profile_documents``)."""
+    rows = rows.where("words > 0")
+
+    def by_language(batch):
+        return batch.column("lang").to_pylist(), np.pad(profiles_of(batch), ((0, 0), (0, 1)), constant_values=1)
+
+    usual = {x: np.rint(total[:-1] / total[-1]).astype(np.int64) for x, total in totals(rows, by_language).items()}
+    found = Topics(usual, np.zeros((0, BUCKETS)))
+    while len(found.centres) < topics and (centre := least_like(rows, found)) is not None:
+        found = Topics(usual, np.vstack([found.centres, centre]))
+    if not len(found.centres):
         return Topics(usual, np.zeros((1, BUCKETS)))
-    rest = profiles - np.array([usual[x] for x in langs])
-    centres = rest[:1]
-    while len(centres) < min(topics, len(rest)):  # each new centre is the profile least like the others
-        centres = np.vstack([centres, rest[(rest @ centres.T).max(axis=1).argmin()]])
-    for _ in range(20):
-        nearest = (rest @ centres.T).argmax(axis=1)
-        sums = np.stack([rest[nearest == i].sum(axis=0) for i in range(len(centres))])
-        length = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
-    return Topics(usual, centres)
+
+    def by_topic(batch):
+        rest = found.rest(batch)
+        return found.of(rest).tolist(), rest
+
+    for _ in range(PASSES):
+        centres = found.centres.copy()
+        for topic, total in totals(rows, by_topic).items():
+            if total.any():
+                centres[int(topic)] = total / np.linalg.norm(total)
+        moved = np.abs(centres - found.centres).max()
+        found = Topics(usual, centres)
+        if moved < SETTLED:
+            break
+    return found
 
 
-def weigh(docs: DataFrame, topics: Topics) -> DataFrame:
-    """``id``, number of words and topic of each document."""
+def weigh(profiled: DataFrame, topics: Topics) -> DataFrame:
+    """``id``, source, language, topic and number of words of each document."""
 
     def run(batches):
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                rest = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "source", "lang")]
-                topic = topics.of(word_profile(chunk), rest[2].to_pylist())
-                names = pa.array([f"topic{t}" for t in topic], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [*rest, names, pa.array(np.diff(chunk.word_bounds), pa.int64())], ["id", "source", "lang", "topic", "words"]
-                )
+            names = pa.array([f"topic{t}" for t in topics.of(topics.rest(batch))], pa.string())
+            keys = [batch.column(c) for c in ("id", "source", "lang")]
+            yield pa.RecordBatch.from_arrays([*keys, names, batch.column("words")], ["id", "source", "lang", "topic", "words"])
 
-    return docs.mapInArrow(run, "id long, source string, lang string, topic string, words long")
+    return profiled.mapInArrow(run, "id long, source string, lang string, topic string, words long")
 
 
 def rake(mass: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
@@ -164,8 +222,8 @@ def mix_sources(
         value("lang", lang_col),
         F.col(text_col).alias("text"),
     ).where("id is not null")
-    topics = learn_topics(rows)
-    weighed = stage(weigh(rows, topics), docs.sparkSession, "document-weights")
+    profiled = stage(profile_documents(rows), docs.sparkSession, "word-profiles")
+    weighed = stage(weigh(profiled, learn_topics(profiled)), docs.sparkSession, "document-weights")
     cells = sorted(weighed.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect())
 
     mass = np.array([r.words for r in cells], float)

@@ -14,7 +14,7 @@ from taskstream.llm.fm_index import FMIndex
 from taskstream.llm.language import identify_language, language_dictionaries
 from taskstream.llm.line_frequency import quality_rules
 from taskstream.llm.line_windows import drop_repeated_windows
-from taskstream.llm.mixing import mix_sources
+from taskstream.llm.mixing import learn_topics, mix_sources, profile_documents, weigh
 from taskstream.llm.near_duplicates import near_duplicate_groups, sharing_rare_shingles
 from taskstream.llm.nearest import top_k
 from taskstream.llm.packing import pack_documents
@@ -231,6 +231,17 @@ def test_mixing_lowers_the_largest_source_and_leaves_none_out(spark):
     assert count["news"] / len(found) < 0.33  # from 0.4
 
 
+def test_a_rare_topic_gets_its_own_cluster(spark):
+    rng = random.Random(10)
+    rare = set(range(500, 20000, 4000))
+    common = [["bread", "oven", "yeast", "salt"], ["goal", "match", "coach", "pitch"], ["court", "judge", "law", "trial"]]
+    texts = [" ".join(rng.choices(["tide", "reef", "keel", "mast"] if i in rare else common[i % 3], k=30)) for i in range(20000)]
+    docs = spark.createDataFrame([(i, "a", "en", t) for i, t in enumerate(texts)], "id long, source string, lang string, text string")
+    profiled = profile_documents(docs)
+    topic = {r.id: r.topic for r in weigh(profiled, learn_topics(profiled)).collect()}
+    assert {topic[i] for i in rare}.isdisjoint(topic[i] for i in topic if i not in rare)
+
+
 def test_operators_take_empty_tables(spark, empty):
     vectors = spark.createDataFrame([], "vec_id long, v array<double>")
     folder = new_run_dir(spark, "archives")
