@@ -26,11 +26,24 @@ def letters(text: str | None) -> str:
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
+def fitted(texts: list[bytes], size: int) -> list[bytes]:
+    """The beginnings of all texts, of equal length where cut, that take at most ``size`` bytes with a space between."""
+    room, longest = size + 1, 0
+    for i, length in enumerate(sorted(map(len, texts))):
+        longest = room // (len(texts) - i) - 1
+        if length > longest:
+            break
+        room -= length + 1
+        longest = length
+    return [t[:longest].decode(errors="ignore").encode() for t in texts]
+
+
 def language_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A raw-content dictionary of at most 32 KB for each language of ``docs``.
 
-    It consists of the beginnings of about 300 documents per language, chosen by id, so what reaches
-    the driver is bounded by the number of languages. Rows without a language, and languages without
+    It consists of the beginnings of about 300 documents per language, chosen by a hash of the id, so
+    what reaches the driver is bounded by the number of languages. All of them get room: the snippets
+    are as long as fits, up to 300 letters. Rows without a language, and languages without
     a letter in their sample, teach nothing.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -38,8 +51,8 @@ def language_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found: dict[str, list[str]] = {}
     for row in sorted(sample.select("lang", "id", F.substring("text", 1, 4 * SNIPPET_CHARS).alias("text")).collect()):
         if text := letters(row.text)[:SNIPPET_CHARS]:
-            found.setdefault(row.lang, []).append(text)
-    return {lang: " ".join(texts).encode()[:DICTIONARY_BYTES] for lang, texts in sorted(found.items())}
+            found.setdefault(row.lang, []).append(text.encode())
+    return {lang: b" ".join(fitted(texts, DICTIONARY_BYTES)) for lang, texts in sorted(found.items())}
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -192,6 +192,14 @@ def test_languages(spark, docs, empty):
     assert {r.lang_pred for r in identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_every_sampled_document_teaches_its_language(spark):
+    names = ["".join("abcdefghij"[int(d)] for d in f"{i:03}") for i in range(290)]
+    rows = [(i, f"{name} " + "é" * (20 if i % 9 == 0 else 400), "en", None, "", 0, 0.0) for i, name in enumerate(names)]
+    learnt = language_dictionaries(spark.createDataFrame(rows, SCHEMA))["en"]
+    assert 30_000 < len(learnt) <= 32 << 10
+    assert [t[:3] for t in learnt.decode().split()[::2]] == names
+
+
 def test_toxicity_learns_invented_insults(spark, empty):
     rng = random.Random(4)
     rows, labels = [], []
