@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from taskstream.llm.language import identify_language, language_dictionaries
 from taskstream.llm.line_frequency import quality_rules
 from taskstream.llm.line_windows import drop_repeated_windows
-from taskstream.llm.near_duplicates import near_duplicate_groups
+from taskstream.llm.merkle import fold, merkle_proofs, record_hash
 from taskstream.llm.mixing import mix_sources
+from taskstream.llm.near_duplicates import near_duplicate_groups
 from taskstream.llm.nearest import top_k
 from taskstream.llm.packing import pack_documents
 from taskstream.llm.repeated_passages import drop_repeated_passages
+from taskstream.llm.secret_scan import BASE_RULES, find_secrets
+from taskstream.llm.token_alignment import TokenizerFiles, align_tokens, count_links
 from taskstream.llm.tokens import word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.llm.warc import read_archives, write_archives
@@ -100,3 +103,59 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Each document's size and checksum once every passage of 35 words that repeats is gone."""
     found = drop_repeated_passages(documents(spark, tables_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def digest(text) -> Column:
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens: counts of the common kinds, a checksum, and all places."""
+    found = find_secrets(documents(spark, tables_dir))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    kinds = [r.kind for r in BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds),
+        digest(listed(of(*kinds))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common its links between their ids are in all documents."""
+    aligned = align_tokens(documents(spark, tables_dir), TokenizerFiles.read())
+    checksum = F.when(F.col("n_a") > 0, digest("groups")).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", checksum).drop("groups"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof of membership in the dataset, and whether it holds.
+
+    Where 7 divides the id's checksum, the size presented for verification is off by one, to show
+    that such a record is found out.
+    """
+    presented = F.when(remainder(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    rows = documents(spark, tables_dir).select(
+        "doc_id",
+        "lang",
+        record_hash("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        record_hash("doc_id", "source", "lang", presented, "text").alias("presented"),
+    )
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s.before, s.after)), "")
+    found = merkle_proofs(rows).withColumn("folded_root", fold("presented", "proof"))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        digest(siblings).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
