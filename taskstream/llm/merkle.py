@@ -146,11 +146,13 @@ def merkle_proofs(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "l
     empty for a node without a neighbour. ``fold`` computes the root from it.
 
     Groups are ordered by their names' bytes, null first, and leaves by id, null first; equal ids are
-    ordered by leaf. Repeated rows are leaves of their own. Other columns are kept.
+    ordered by leaf. Repeated rows are leaves of their own. Other columns are kept, unless
+    they have the name of a new one.
     """
-    kept = {c: f"c{i}" for i, c in enumerate(leaves.columns)}
+    kept = {c: f"c{i}" for i, c in enumerate(leaves.columns) if c not in ("subroot", "root", "proof")}
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-"))  # "-" sorts before "="
     rows = leaves.select(tree.alias("tree"), F.col(leaf_col).alias("leaf"), *(F.col(c).alias(n) for c, n in kept.items()))
+    rows = stage(rows, leaves.sparkSession, "leaves")  # hashed once, though sorting reads them twice
     proven, subroots = prove(rows, [kept[id_col], "leaf"])
     groups = subroots.select(F.lit("").alias("tree"), F.col("root").alias("leaf"), F.col("tree").alias("group"))
     groups, root = prove(groups, ["group"])

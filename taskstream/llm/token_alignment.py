@@ -244,7 +244,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     counts = stage(counts.withColumn("best", F.col("documents") == highest), spark, "pair-counts")
     wanted = own.drop("count").join(counts, "pair")
 
-    kept = [f for f in aligned.schema if f.name not in ("block", "pairs", "times")]
+    kept = [f for f in aligned.schema if f.name not in ("block", "pairs", "times", "n_best", "count_sum")]
     names = [f.name for f in kept]
 
     def score(docs: pa.Table, pairs: pa.Table) -> pa.Table:
