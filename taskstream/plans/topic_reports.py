@@ -9,6 +9,7 @@ from taskstream.functions.payload import payload_text as payload_text_of
 from taskstream.operators import messages, topic_health
 from taskstream.plans import inputs
 from taskstream.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
+from taskstream.sinks.topic import rekey
 from taskstream.workspace import new_run_dir
 
 
@@ -33,6 +34,15 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def rekey_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the topic anew with every message keyed by its task, so that one partition holds a task's history in order."""
+    folder = new_run_dir(spark, "rekeyed-topic")
+    rekey(inputs.topic(spark, tables_dir), f"{folder}/topic", f"{folder}/quarantine")
+    written = spark.read.parquet(f"{folder}/topic")
+    key = payload_text_of(F.col("key")).alias("key")
+    return written.select("source_partition", "source_offset", key, "partition", "offset", "timestamp", "value")
+
+
 def message_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic partition and decoding status, copies once: the ingest's health report."""
     return topic_health.message_status_counts(inputs.topic(spark, tables_dir))

@@ -9,11 +9,13 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskstream.functions.encode import encode_json
-from taskstream.schema import ENVELOPE_SCHEMA, KEY, RECORD_FIELDS
+from taskstream.operators.messages import decode_messages, distinct_positions
+from taskstream.operators.numbering import number_in_order
+from taskstream.schema import ENVELOPE_SCHEMA, KEY, OK, POSITION, RECORD_FIELDS
 from taskstream.workspace import path_exists, stage
 
 
@@ -36,6 +38,11 @@ def _with_offsets(messages: DataFrame, topic_path: str) -> DataFrame:
     return chunked.withColumn("_within", within).join(starts, ["partition", "_chunk"]).withColumn("offset", offset)
 
 
+def partition_of(key: Column, partitions: int) -> Column:
+    """The topic partition of a key: the CRC-32 of its UTF-8 bytes, modulo the number of partitions."""
+    return F.pmod(F.crc32(key.cast("binary")), F.lit(partitions)).cast("int")
+
+
 def envelope(records: DataFrame, topic_name: str, partitions: int, key: str = KEY,
              fields=RECORD_FIELDS) -> DataFrame:
     """Records as topic messages (without offsets): key, value, topic, partition, timestamp."""
@@ -43,7 +50,7 @@ def envelope(records: DataFrame, topic_name: str, partitions: int, key: str = KE
         F.col(key).cast("binary").alias("key"),
         encode_json(fields).alias("value"),
         F.lit(topic_name).alias("topic"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int").alias("partition"),
+        partition_of(F.col(key), partitions).alias("partition"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -62,3 +69,32 @@ def publish(records: DataFrame, topic_path: str | None, topic_name: str = "code_
         return
     out = _with_offsets(messages, topic_path).select(*ENVELOPE_SCHEMA.fieldNames())
     out.write.mode("append").parquet(topic_path)
+
+
+def rekey(topic: DataFrame, topic_path: str, quarantine_path: str, partitions: int = 6, key: str = KEY) -> None:
+    """Write the topic anew with every message keyed by the ``key`` of its payload.
+
+    A key's messages share a partition, in the order of their time, old partition and old offset,
+    which is the order in which they win in a keyed table: the new topic ingests into the same table.
+    Offsets count from 0 without gaps. Values and times stay as they are, and copies of a message
+    are written once. ``source_partition`` and ``source_offset`` keep the old position; readers of the
+    envelope pass over them. Messages without a usable key go to the quarantine.
+    """
+    raw = (*POSITION, "timestamp", "timestampType", "value")
+    named = topic.select(*POSITION, "timestamp", F.struct(*raw).alias("message"))
+    decoded = decode_messages(named.withColumn("value", F.col("message.value")), fields=(key,), keep=(*POSITION, "timestamp", "message"))
+    messages = stage(distinct_positions(decoded), topic.sparkSession, "rekeyed")
+    rejects = messages.where(F.col("status") != OK)
+    rejects.select("message.*", "status").write.parquet(quarantine_path)
+    keyed = messages.where(F.col("status") == OK).select(
+        F.col(key).cast("binary").alias("key"),
+        "message.value",
+        "topic",
+        partition_of(F.col(key), partitions).alias("partition"),
+        "timestamp",
+        "message.timestampType",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
+    order = ["timestamp", "source_partition", "source_offset"]
+    number_in_order(keyed, ["topic", "partition"], order, "offset").write.parquet(topic_path)

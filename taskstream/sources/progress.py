@@ -84,7 +84,6 @@ def progress_rows(progress_events) -> list[tuple]:
 def progress_frame(spark: SparkSession, progress_events) -> DataFrame:
     """A query's progress events (``query.recentProgress``) in the progress-report layout.
 
-    The events are the query's own per-batch metadata, one small record per
-    micro-batch, so they are gathered on the driver where Spark reports them.
+    A query keeps only its last events; ``streaming.history.ProgressHistory`` keeps all of them.
     """
     return spark.createDataFrame(progress_rows(progress_events), PROGRESS_SCHEMA)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from taskstream.schema import ENVELOPE_SCHEMA
 from taskstream.workspace import path_exists
 
+# Files that one micro-batch reads at most: what a large cluster holds in memory while it writes both outputs.
+BATCH_BYTES = 100 << 30
+
 
 def read_topic(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
     """The whole topic folder as a batch."""
@@ -27,15 +30,17 @@ def read_topic_stream(
     path: str | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     kafka_options: dict[str, str] | None = None,
     nested: bool = False,
 ) -> DataFrame:
     """The topic as a stream from its first message.
 
     A checkpoint overrides the start: a restarted query resumes after the last
-    committed batch. ``max_files_per_trigger`` (or ``maxOffsetsPerTrigger`` among the
-    Kafka options) bounds each micro-batch. With ``nested`` the folder's subfolders are
-    read too.
+    committed batch. A backlog is read in micro-batches of ``max_bytes_per_trigger``, or one
+    file if that is larger; ``max_files_per_trigger`` sets their number of files instead. For
+    Kafka, ``maxOffsetsPerTrigger`` among the options bounds them. With ``nested`` the folder's
+    subfolders are read too.
     """
     if kafka_options is not None:
         options = {"startingOffsets": "earliest", **kafka_options}
@@ -45,6 +50,8 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if nested:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
@@ -89,4 +96,3 @@ def tail_topic_stream(spark: SparkSession, path: str, checkpoint: str, file_glob
     stream = read_topic_stream(spark, path, file_glob)
     modified = F.col("_metadata.file_modification_time")
     return stream.where(modified > F.timestamp_millis(F.lit(mark_ms))).select(*ENVELOPE_SCHEMA.fieldNames())
-

@@ -43,6 +43,7 @@ def ingest_batch(batch: DataFrame, table: KeyedTable, quarantine_path: str, segm
                  raise_on_reject: bool = False) -> None:
     """Upsert one batch of topic messages into ``table`` and set its rejects aside."""
     decoded = decode_messages(batch, keep=("topic", "partition", "offset", "timestamp"), keep_text=True)
+    decoded = decoded.withColumn("value", F.when(F.col("status") != OK, F.col("value")))  # only rejects need it
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = distinct_positions(

@@ -1,4 +1,4 @@
-"""Watching a topic stream: raw tail, bounded batch previews, archives, batch counts, progress."""
+"""Watching a topic stream: raw tail, bounded batch previews, archives and batch counts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from taskstream.functions.payload import payload_text
 from taskstream.operators.messages import decode_messages
 from taskstream.schema import KEY, POSITION
-from taskstream.sources.progress import progress_frame
 from taskstream.workspace import path_exists
 
 
@@ -111,8 +110,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value string").json(path)
 
 
-def count_batches(stream: DataFrame, counts: dict[int, int], checkpoint: str) -> StreamingQuery:
-    """Drain the stream and count the rows of each micro-batch into ``counts`` (batch id -> rows).
+def count_batches(stream: DataFrame, counts: dict[int, int], checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Count the rows of each micro-batch into ``counts`` (batch id -> rows).
 
     The count is the only read of a batch, and it is taken before the batch commits, so a run of
     any number of batches loses none.
@@ -121,18 +121,9 @@ def count_batches(stream: DataFrame, counts: dict[int, int], checkpoint: str) ->
     def count(batch: DataFrame, batch_id: int) -> None:
         counts[batch_id] = batch.count()
 
-    return _run(stream.writeStream.foreachBatch(count), checkpoint, available_now=True)
+    return _run(stream.writeStream.foreachBatch(count), checkpoint, available_now)
 
 
 def batch_counts_frame(spark: SparkSession, counts: dict[int, int]) -> DataFrame:
     """Per-batch row counts as a table, one row per micro-batch."""
     return spark.createDataFrame(sorted(counts.items()), "batch_id long, rows long")
-
-
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """A query's recent progress events as a table in the progress-report layout.
-
-    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` events of a
-    query (100 by default); a listener that writes each event keeps a complete history.
-    """
-    return progress_frame(spark, query.recentProgress)

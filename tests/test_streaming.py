@@ -11,6 +11,8 @@ from taskstream.plans import inputs, stream_jobs
 from taskstream.plans.table_jobs import stored_table
 from taskstream.schema import RECORD_FIELDS
 from taskstream.sources.topic import read_topic_stream, tail_topic_stream
+from taskstream.sinks.topic import rekey
+from taskstream.streaming.history import ProgressHistory, watch_batches
 from taskstream.streaming.ingest import RejectedMessageError, ingest_stream, read_quarantine
 from taskstream.streaming.monitor import (
     ArchiveConflictError,
@@ -18,7 +20,6 @@ from taskstream.streaming.monitor import (
     batch_counts_frame,
     count_batches,
     preview_batches,
-    progress_table,
     read_archive,
     tail,
 )
@@ -189,15 +190,45 @@ def test_hourly_counts(spark, odd_dir, odd_rows):
     assert got == dict(want)
 
 
-def test_progress_table(spark, run_dir, odd_dir):
-    inputs.topic(spark, odd_dir).repartition(3).write.parquet(f"{run_dir}/topic")
-    query = ingest_stream(read_topic_stream(spark, f"{run_dir}/topic", max_files_per_trigger=1),
-                          stored_table(spark, odd_dir), f"{run_dir}/checkpoint", f"{run_dir}/quarantine",
-                          query_name="ingest_progress")
-    events = progress_table(spark, query).collect()
-    assert [r["batch_id"] for r in events] == list(range(len(events)))
-    assert sum(r["num_input_rows"] for r in events) == spark.read.parquet(f"{run_dir}/topic").count()
-    assert all(r["name"] == "ingest_progress" and r["sources"] for r in events)
+def test_history_holds_every_event_of_every_run(spark, run_dir, odd_dir):
+    inputs.topic(spark, odd_dir).repartition(7).write.parquet(f"{run_dir}/topic")
+    total = spark.read.parquet(f"{run_dir}/topic").count()
+    with ProgressHistory(spark, f"{run_dir}/history", every=3) as history:
+        assert history.read().count() == 0
+        stream = read_topic_stream(spark, f"{run_dir}/topic", max_files_per_trigger=1)
+        ingested = ingest_stream(stream, stored_table(spark, odd_dir), f"{run_dir}/checkpoint", f"{run_dir}/quarantine", query_name="ingest")
+        # The batch is used twice and still counts once.
+        watched = watch_batches(stream, history, lambda batch, _: [batch.count(), batch.distinct().count()], f"{run_dir}/watched")
+    events = history.read().collect()
+    for query in (ingested, watched):
+        own = sorted((r for r in events if r["run_id"] == str(query.runId)), key=lambda r: r["batch_id"])
+        assert [r["batch_id"] for r in own] == list(range(7)) and all(r["sources"] for r in own)
+        if query is ingested:
+            assert {r["name"] for r in own} == {"ingest"} and {r["message"] for r in own} == {None}
+            assert sum(r["num_input_rows"] for r in own) == total
+        else:
+            assert sum(r["rows_delivered"] for r in own) == total
+            assert all(r["message"] and r["trigger_active"] for r in own)
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, run_dir, odd_dir, odd_rows):
+    topic, stored = odd_rows
+    inputs.topic(spark, odd_dir).repartition(6).write.parquet(f"{run_dir}/topic")
+    table = stored_table(spark, odd_dir)
+    stream = read_topic_stream(spark, f"{run_dir}/topic", max_bytes_per_trigger=1)
+    query = ingest_stream(stream, table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    assert len(query.recentProgress) == 6
+    assert as_table(table.read()) == brute.table_after(topic, stored)
+
+
+def test_a_rekeyed_topic_ingests_into_the_same_table(spark, run_dir, odd_dir, odd_rows):
+    topic, stored = odd_rows
+    rekey(inputs.topic(spark, odd_dir), f"{run_dir}/topic", f"{run_dir}/rejects")
+    table = stored_table(spark, odd_dir)
+    ingest_stream(read_topic_stream(spark, f"{run_dir}/topic"), table, f"{run_dir}/checkpoint", f"{run_dir}/quarantine")
+    assert as_table(table.read()) == brute.table_after(topic, stored)
+    rejected = {(r["partition"], r["offset"]) for r in spark.read.parquet(f"{run_dir}/rejects").collect()}
+    assert rejected == {(r["partition"], r["offset"]) for r in brute.distinct_messages(topic) if brute.decode(r["value"])[0] != "ok"}
 
 
 def test_changed_prompt_generation(spark, odd_dir, odd_rows):

@@ -1,10 +1,13 @@
 """Topic reports against a plain-Python computation over the same tables."""
 
+import zlib
 from collections import Counter
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
 
+from taskstream.operators.numbering import number_in_order
 from taskstream.plans import topic_reports
 from tests import brute
 
@@ -29,6 +32,31 @@ def test_decode_messages(spark, tables):
         assert {f: got[k][f] for f in brute.RECORD_FIELDS} == {f: (record or {}).get(f) for f in brute.RECORD_FIELDS}
 
 
+def test_rekeyed_topic(spark, tables):
+    d, topic = tables
+    history = {}
+    for r, record in sorted(brute.ok_messages(topic), key=lambda x: brute.version_key(x[0])):
+        history.setdefault(zlib.crc32(record["task_id"].encode()) % 6, []).append((r, record["task_id"]))
+    want = {
+        (r["partition"], r["offset"], key, partition, offset, r["timestamp"], r["value"])
+        for partition, own in history.items()
+        for offset, (r, key) in enumerate(own)
+    }
+    got = [tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in topic_reports.rekey_topic(spark, d).collect()]
+    utc = [(*r[:5], r[5].astimezone(timezone.utc), r[6]) for r in got]
+    assert len(got) == len(want) and {(*r[:5], brute.us(r[5]), r[6]) for r in utc} == {(*r[:5], brute.us(r[5]), r[6]) for r in want}
+
+
+def test_numbers_have_no_gaps_in_groups_of_any_size(spark):
+    rows = [(None if i % 5 == 0 else i % 3 // 2, i * 37 % 101, "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "kind int, size int, n string").repartition(5)
+    found = number_in_order(df, ["kind"], ["size"], "place").collect()
+    for kind in {k for k, *_ in rows}:
+        own = sorted((r for r in found if r["kind"] == kind), key=lambda r: r["place"])
+        assert [r["place"] for r in own] == list(range(len(own)))
+        assert [r["size"] for r in own] == sorted(s for k, s, _ in rows if k == kind)
+
+
 def test_payload_text_keeps_every_row(spark, tables):
     d, topic = tables
     got = Counter((r["partition"], r["offset"], r["value"]) for r in rows(topic_reports.payload_text, spark, d))
