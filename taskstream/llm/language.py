@@ -9,11 +9,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from taskstream.llm.sampling import per_class
+from taskstream.llm.sampling import per_class, place
 
 DICTIONARY_BYTES = 32 << 10
 SNIPPETS = 300
 SNIPPET_CHARS = 300
+ROOM_CHARS = 400  # a snippet is cut from a longer piece, as some characters of Spark's are no letters here
 LEVEL = 6
 PIECE_BYTES = 2048
 MIN_MARGIN = 0.02
@@ -22,12 +23,16 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> str:
-    """The text in lower case with a single space for everything between letters."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """The text in lower case with a single space for everything between letters; empty if it has none.
+
+    Numbers such as fractions and numerals don't make a text, but stay where there are letters.
+    """
+    text = text or ""
+    return NOT_LETTERS.sub(" ", text.lower()).strip() if any(map(str.isalpha, text)) else ""
 
 
 def fitted(texts: list[bytes], size: int) -> list[bytes]:
-    """The beginnings of all texts, of equal length where cut, that take at most ``size`` bytes with a space between."""
+    """The beginnings of all snippets, of equal length where cut, that take at most ``size`` bytes with a space between."""
     room, longest = size + 1, 0
     for i, length in enumerate(sorted(map(len, texts))):
         longest = room // (len(texts) - i) - 1
@@ -41,15 +46,19 @@ def fitted(texts: list[bytes], size: int) -> list[bytes]:
 def language_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A raw-content dictionary of at most 32 KB for each language of ``docs``.
 
-    It consists of the beginnings of about 300 documents per language, chosen by a hash of the id, so
-    what reaches the driver is bounded by the number of languages. All of them get room: the snippets
-    are as long as fits, up to 300 letters. Rows without a language, and languages without
+    It consists of snippets of about 300 documents per language, chosen by a hash of the id, so what
+    reaches the driver is bounded by the number of languages. A snippet begins anywhere in the letters
+    of its whole text, at a place that the hash picks too. All of them get room: the snippets are as
+    long as fits, up to 300 letters. Rows without a language, and languages without
     a letter in their sample, teach nothing.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sample, _ = per_class(docs, "id", "lang", SNIPPETS)
     found: dict[str, list[str]] = {}
-    for row in sorted(sample.select("lang", "id", F.substring("text", 1, 4 * SNIPPET_CHARS).alias("text")).collect()):
+    text = F.trim(F.regexp_replace("text", r"[^\p{L}\p{M}]+", " "))
+    begin = (place("id", 1) * F.greatest(F.length("letters") - ROOM_CHARS + 1, F.lit(1))).cast("int") + 1
+    sample = sample.select("lang", "id", text.alias("letters")).select("lang", "id", F.substr("letters", begin, F.lit(ROOM_CHARS)).alias("text"))
+    for row in sorted(sample.collect()):
         if text := letters(row.text)[:SNIPPET_CHARS]:
             found.setdefault(row.lang, []).append(text.encode())
     return {lang: b" ".join(fitted(texts, DICTIONARY_BYTES)) for lang, texts in sorted(found.items())}

@@ -54,19 +54,22 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .where("n > 1")
         .select("h", "g", "first")
     )
+    repeated = stage(repeated, spark, "repeated-windows")  # a table's side of a join lets Spark split hot windows
     later = windows.join(repeated, ["h", "g"]).where(F.struct("id", "start") != F.col("first"))
     spans = later.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = spans.select(
-        F.col("id").alias("_span_id"),
-        F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end)))).alias("_covered"),
+        F.col("id").alias("span_id"),
+        F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.end)))).alias("covered"),
     )
 
+    # The input's columns travel in a struct, where their names can't clash with those used here.
     others = [c for c in docs.columns if c != "lines_removed"]
-    split = docs.select(*(c for c in others if c != text_col), F.split(F.col(text_col), "\n", -1).alias("_lines"))
-    joined = split.join(spans, F.col(id_col) == F.col("_span_id"), "left")
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_covered")
-    kept = F.when(F.col("_covered").isNull(), F.col("_lines")).otherwise(F.transform(left, lambda i: F.get("_lines", i)))
+    row = F.struct(*(F.col(f"`{c}`") for c in others if c != text_col)).alias("row")
+    split = docs.select(row, F.split(F.col(text_col), "\n", -1).alias("lines"))
+    joined = split.join(spans, F.col("row").getField(id_col) == F.col("span_id"), "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
+    kept = F.when(F.col("covered").isNull(), F.col("lines")).otherwise(F.transform(left, lambda i: F.get("lines", i)))
     return joined.select(
-        *(F.array_join(kept, "\n").alias(c) if c == text_col else F.col(c) for c in others),
-        F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("lines_removed"),
+        *(F.array_join(kept, "\n").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in others),
+        F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("lines_removed"),
     )

@@ -1,6 +1,6 @@
 """Mixing documents to target weights by iterative proportional fitting.
 
-Documents are weighed by their words. The weights of all combinations of source, language and
+Documents are weighed by their tokens. The weights of all combinations of source, language and
 topic are raked until every margin has its target share; documents are then sampled with the
 probabilities that follow.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from taskstream.llm.sampling import place
 from taskstream.llm.text import LOWER, Chunk, chunks
+from taskstream.llm.tokens import encoder
 from taskstream.workspace import stage
 
 OTHER = "other"
@@ -36,18 +37,19 @@ def word_profile(chunk: Chunk) -> np.ndarray:
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
 
 
-def profile_documents(docs: DataFrame) -> DataFrame:
-    """``id``, ``source``, ``lang``, number of words and word profile (as 16-bit integers) of each document."""
+def profile_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``id``, ``source``, ``lang``, number of tokens and word profile (as 16-bit integers) of each document."""
 
     def run(batches):
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 keys = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "source", "lang")]
                 steps = np.rint(word_profile(chunk) * STEPS).astype(np.uint16)
-                columns = [*keys, pa.array(np.diff(chunk.word_bounds), pa.int64()), pa.array([x.tobytes() for x in steps], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "source", "lang", "words", "profile"])
+                tokens = encoder(tokenizer).sizes(batch.column("text").slice(chunk.first, len(chunk)))
+                columns = [*keys, pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in steps], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "source", "lang", "tokens", "profile"])
 
-    return docs.mapInArrow(run, "id long, source string, lang string, words long, profile binary")
+    return docs.mapInArrow(run, "id long, source string, lang string, tokens long, profile binary")
 
 
 def profiles_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -110,8 +112,8 @@ def least_like(rows: DataFrame, topics: Topics) -> np.ndarray | None:
 
 
 def learn_topics(rows: DataFrame, topics: int = TOPICS) -> Topics:
-    """Learns ``topics`` clusters from all documents that have words (rows of ``profile_documents``)."""
-    rows = rows.where("words > 0")
+    """Learns ``topics`` clusters from all documents that have tokens (rows of ``profile_documents``)."""
+    rows = rows.where("tokens > 0")
 
     def by_language(batch):
         return batch.column("lang").to_pylist(), np.pad(profiles_of(batch), ((0, 0), (0, 1)), constant_values=1)
@@ -140,15 +142,15 @@ def learn_topics(rows: DataFrame, topics: int = TOPICS) -> Topics:
 
 
 def weigh(profiled: DataFrame, topics: Topics) -> DataFrame:
-    """``id``, source, language, topic and number of words of each document."""
+    """``id``, source, language, topic and number of tokens of each document."""
 
     def run(batches):
         for batch in batches:
             names = pa.array([f"topic{t}" for t in topics.of(topics.rest(batch))], pa.string())
             keys = [batch.column(c) for c in ("id", "source", "lang")]
-            yield pa.RecordBatch.from_arrays([*keys, names, batch.column("words")], ["id", "source", "lang", "topic", "words"])
+            yield pa.RecordBatch.from_arrays([*keys, names, batch.column("tokens")], ["id", "source", "lang", "topic", "tokens"])
 
-    return profiled.mapInArrow(run, "id long, source string, lang string, topic string, words long")
+    return profiled.mapInArrow(run, "id long, source string, lang string, topic string, tokens long")
 
 
 def rake(mass: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
@@ -181,6 +183,7 @@ def scale(factor: np.ndarray, mass: np.ndarray, loss: float = MAX_LOSS) -> float
 
 def mix_sources(
     docs: DataFrame,
+    tokenizer: str,
     shares: dict[str, dict[str, float]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -188,10 +191,12 @@ def mix_sources(
     lang_col: str = "lang",
     seed: int = 7,
 ) -> DataFrame:
-    """A sample of ``docs`` whose words have the target shares of sources, languages and topics.
+    """A sample of ``docs`` whose tokens have the target shares of sources, languages and topics.
+
+    ``tokenizer`` is the definition of a word-wise tokenizer (see ``tokens.word_tokenizer``).
 
     Without ``shares``, the targets follow from ``docs``: the shares of all sources, of all languages
-    and of all topics are moved towards each other, each proportional to its words to the power of
+    and of all topics are moved towards each other, each proportional to its tokens to the power of
     3/4. So a dominant source counts for less, whatever its name, and none is left out. Topics are
     eight clusters of word use within the languages.
 
@@ -199,14 +204,14 @@ def mix_sources(
     doesn't name count together as "other", which gets what the listed shares leave of 1.
 
     As much is kept as the targets allow: a few combinations may be too scarce for their share, and
-    those are kept whole as long as this costs the sample no more than 2 % of its words. A document's
+    those are kept whole as long as this costs the sample no more than 2 % of its tokens. A document's
     fate depends on its id, its combination and the seed alone, so a repeated run gives the same
     sample.
 
     Returns the columns of ``docs`` and ``sampling_weight`` (one over the document's chance), which
-    replaces a column of that name. A null source or language is "other". Texts without a word share
-    the chance of their combination, or stay if it has no words at all. Rows without an id are left
-    out; rows that repeat an id stay or go together. The driver holds the table of combinations that
+    replaces a column of that name. A null source or language is "other". Texts without a token
+    share the chance of their combination, or stay if it has no tokens at all. Rows without an id
+    can't be told apart and all stay, with weight 1. Rows that repeat an id stay or go together. The driver holds the table of combinations that
     occur, which grows with the number of sources and languages, not of documents.
     """
     shares = shares or {}
@@ -222,11 +227,11 @@ def mix_sources(
         value("lang", lang_col),
         F.col(text_col).alias("text"),
     ).where("id is not null")
-    profiled = stage(profile_documents(rows), docs.sparkSession, "word-profiles")
+    profiled = stage(profile_documents(rows, tokenizer), docs.sparkSession, "word-profiles")
     weighed = stage(weigh(profiled, learn_topics(profiled)), docs.sparkSession, "document-weights")
-    cells = sorted(weighed.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect())
+    cells = sorted(weighed.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).collect())
 
-    mass = np.array([r.words for r in cells], float)
+    mass = np.array([r.tokens for r in cells], float)
     places, targets = [], []
     for margin in ("source", "lang", "topic"):
         names, at = np.unique(np.array([r[margin] for r in cells], str), return_inverse=True)
@@ -238,14 +243,18 @@ def mix_sources(
         targets.append(target)
     factor = rake(mass, places, targets)
     chance = np.minimum(scale(factor, mass) * factor, 1)
-    chances = [(*r[:3], float(c) if r.words else 1.0) for r, c in zip(cells, chance, strict=True)]
+    chances = [(*r[:3], float(c) if r.tokens else 1.0) for r, c in zip(cells, chance, strict=True)]
 
     table = docs.sparkSession.createDataFrame(chances, "source string, lang string, topic string, chance double")
     chosen = (
-        weighed.join(F.broadcast(table), ["source", "lang", "topic"])
+        weighed.join(table, ["source", "lang", "topic"])
         .where(place("id", seed) < F.col("chance"))
-        .select(F.col("id").alias("_chosen_id"), (1 / F.col("chance")).alias("_weight"))
-        .dropDuplicates(["_chosen_id"])
+        .select(F.col("id").alias("chosen"), (1 / F.col("chance")).alias("weight"))
+        .dropDuplicates(["chosen"])
     )
-    columns = [F.col(c) for c in docs.columns if c != "sampling_weight"]
-    return docs.join(chosen, F.col(id_col).cast("long") == F.col("_chosen_id")).select(*columns, F.col("_weight").alias("sampling_weight"))
+    # The input's columns travel in a struct, where their names can't clash with those used here.
+    columns = [c for c in docs.columns if c != "sampling_weight"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(id_col).cast("long").alias("id"))
+    found = rows.join(chosen, F.col("id") == F.col("chosen"), "left").where("chosen is not null or id is null")
+    weight = F.coalesce("weight", F.lit(1.0)).alias("sampling_weight")
+    return found.select(*(F.col("row").getField(c).alias(c) for c in columns), weight)

@@ -29,7 +29,7 @@ BANDS = 32
 BAND_ROWS = 5
 SIMILARITY_PERCENT = 80
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+SIGNATURE_SCHEMA = "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"
 
 
 def shingle_sets(chunk: Chunk, words: int) -> Iterator[np.ndarray]:
@@ -85,11 +85,12 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(chunk.first, len(chunk)),
+                        batch.column("text_key").slice(chunk.first, len(chunk)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "bands"],
                 )
 
     return docs.mapInArrow(run, SIGNATURE_SCHEMA)
@@ -174,22 +175,22 @@ def near_duplicate_groups(
     taken as a-z), ``component_id`` (smallest id reachable over links) and ``kept`` (whether it is
     that document). Two documents are linked if the intersection of their sets is at least
     ``percent`` percent of the union. A text with fewer words is one shingle. A null or empty text
-    has no shingles and no links. Ids are integers; rows without an id are left out, and rows that
-    repeat an id count as one document each, joined by it. Other columns are ignored.
+    has no shingles and no links. Ids are integers; rows without an id are left out. Rows that repeat
+    an id are documents of their own, and each gets the group of its own text. Other columns are ignored.
 
     With the default 32 bands of 5 coordinates, a pair at the very limit of 80 % is missed once in
     300,000 times; pairs further above it less often.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    text = F.col(text_col)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    docs = docs.where("doc_id is not null")
     signed = stage(signatures(docs, words, bands, rows), spark, "signatures")
-    distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    distinct = stage(distinct, spark, "distinct-sets")
-    banded = (
-        signed.join(distinct.select("doc_id"), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", "n_shingles", F.explode("bands").alias("key"))
-    )
+    # Each distinct set is a node with a number of its own; the document with the smallest id stands for it.
+    first = F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("first")
+    distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(first)
+    distinct = stage(distinct.select("set_key", F.monotonically_increasing_id().alias("node"), "first.*"), spark, "distinct-sets")
+    banded = distinct.select(F.col("node").alias("doc_id"), "n_shingles", F.explode("bands").alias("key"))
 
     # In a bucket, the id nearest to the bucket's key is the hub: another one in every band.
     hubs = (
@@ -198,9 +199,11 @@ def near_duplicate_groups(
         .where("n > 1")
         .select("key", F.col("hub").bitwiseXOR(F.col("key")).alias("hub"))
     )
-    shared = stage(banded.join(hubs, "key"), spark, "shared-buckets")
-    texts = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = stage(texts, spark, "candidate-texts")
+    # Read back from a table, so that Spark can split the join where very many documents share a bucket.
+    shared = stage(banded.join(stage(hubs, spark, "hubs"), "key"), spark, "shared-buckets")
+    candidates = distinct.join(shared.select(F.col("doc_id").alias("node")).distinct(), "node", "left_semi")
+    texts = docs.join(candidates.select("doc_id", "text_key", "node"), ["doc_id", "text_key"])
+    texts = stage(texts.dropDuplicates(["node"]).select(F.col("node").alias("doc_id"), "text"), spark, "candidate-texts")
 
     # First each document with its smallest hub, then with the hubs that it is still apart from.
     to_hub = shared.where("doc_id <> hub").select(F.col("doc_id").alias("b"), F.col("hub").alias("a")).distinct()
@@ -225,16 +228,15 @@ def near_duplicate_groups(
     third = third.join(seen, ["a", "b"], "left_anti")
     links = links.unionAll(stage(verified(third, texts, words, percent), spark, "links"))
 
-    same = connected_components(links).select(F.col("node").alias("first_id"), "component")
-    members = (
-        signed.join(distinct.withColumnRenamed("doc_id", "first_id"), "set_key", "left")
-        .join(same, "first_id", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component", "first_id", "doc_id").alias("component_id"),
-        )
-    )
+    same = connected_components(links)
+    linked = distinct.select("set_key", "node", "doc_id").join(same, "node")
+    smallest = stage(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")), spark, "smallest-ids")
+    linked = linked.join(smallest, "component").select("set_key", "component_id")
+    alone = distinct.join(same, "node", "left_anti").select("set_key", F.col("doc_id").alias("component_id"))
+    # Read back from a table, so that Spark can split the join where very many documents are equal.
+    groups = stage(linked.unionAll(alone), spark, "groups-of-sets")
+    members = signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
+    members = members.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return members.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -94,7 +94,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of the documents in which large sources, languages and topics count for less."""
-    return mix_sources(documents(spark, tables_dir)).select(
+    return mix_sources(documents(spark, tables_dir), word_tokenizer()).select(
         "doc_id", "source", "lang", "text", "sampling_weight"
     )
 

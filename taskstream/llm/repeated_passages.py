@@ -56,13 +56,13 @@ def segments(chunk: Chunk, window: int) -> tuple[np.ndarray, ...]:
 def find_segments(docs: DataFrame, window: int) -> DataFrame:
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, texts = (batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
             for chunk in chunks(batch.column("text")):
                 text, start, count, anchor, key = segments(chunk, window)
-                columns = [ids[chunk.first + text], start, count, anchor.view(np.int64), key.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "windows", "anchor", "segment"])
+                columns = [ids[chunk.first + text], texts[chunk.first + text], start, count, anchor.view(np.int64), key.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "text_key", "start", "windows", "anchor", "segment"])
 
-    return docs.mapInArrow(run, "doc_id long, start long, windows long, anchor long, segment long")
+    return docs.mapInArrow(run, "doc_id long, text_key long, start long, windows long, anchor long, segment long")
 
 
 def segment_texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -95,10 +95,10 @@ def segment_texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                     columns = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-    asked = wanted.groupBy("doc_id").agg(
+    asked = wanted.groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "segment", "copies", "start", "windows", "crowded")).alias("asked")
     )
-    found = docs.join(asked, "doc_id").select("text", "asked")
+    found = docs.join(asked, ["doc_id", "text_key"]).select("text", "asked")
     return found.mapInArrow(run, "anchor long, segment long, copies long, words string, keys array<long>")
 
 
@@ -164,23 +164,25 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``n_removed`` and ``text``, the remaining words joined by single spaces. ``window`` lies between
     9 and 63.
 
-    A null text has no words. Texts shorter than a window stay whole. Ids should be unique and not
-    null: rows without an id are left out, and only one row of a repeated id counts. Other columns
-    are ignored.
+    A null text has no words. Texts shorter than a window stay whole. Rows that repeat an id or a whole
+    row are documents of their own; rows without an id are left out. Other columns are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    text = F.col(text_col)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    docs = docs.where("doc_id is not null")
     found = stage(find_segments(docs, window), spark, "segments")
     crowded = F.col("count") * (window + ANCHOR_WORDS) > SHARD_WORDS
     shared = found.groupBy("anchor").count().where(F.col("count") > 1).select("anchor", crowded.alias("crowded"))
+    shared = stage(shared, spark, "shared-anchors")  # a table's side of a join lets Spark split common anchors
     found = stage(found.join(shared, "anchor"), spark, "shared-segments")
     distinct = found.groupBy("anchor", "segment").agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "start", "windows", "crowded"))
+        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "text_key", "start", "windows", "crowded"))
     )
     texts = stage(segment_texts(docs, distinct, window), spark, "segment-texts")
     again = repeated_windows(texts.where("keys is null"), window).union(repeated_keys(texts.where("keys is not null")))
     again = stage(again, spark, "repeated-windows")
-    places = found.join(again, ["anchor", "segment"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "mask")).alias("places"))
+    places = found.join(again, ["anchor", "segment"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "mask")).alias("places"))
 
     def run(batches):
         for batch in batches:
@@ -205,5 +207,5 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    joined = docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
+    joined = docs.join(places, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
     return joined.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")

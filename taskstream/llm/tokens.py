@@ -57,8 +57,8 @@ class WordEncoder:
         self.ends, self.ids = [np.concatenate(self.ends)], [np.concatenate(self.ids)]
         self.lists = pa.LargeListArray.from_arrays(self.ends[0], self.ids[0])
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and where each text's begin and end. A null text has none."""
+    def _slots(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each word of the texts, and where each text's words begin and end."""
         words = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
         bounds = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
@@ -67,12 +67,23 @@ class WordEncoder:
             self._forget()
         if new := [w for w in distinct if w not in self.slots]:
             self._learn(new)
-        if not distinct:
-            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        found = self.lists.take(pa.array(slots[coded.indices.to_numpy()]))
+        return slots[coded.indices.to_numpy()], bounds - bounds[0]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and where each text's begin and end. A null text has none."""
+        slots, bounds = self._slots(column)
+        if not len(slots):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        found = self.lists.take(pa.array(slots))
         ends = found.offsets.to_numpy()
-        return found.flatten().to_numpy(), ends[bounds - bounds[0]] - ends[0]
+        return found.flatten().to_numpy(), ends[bounds] - ends[0]
+
+    def sizes(self, column: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        slots, bounds = self._slots(column)
+        total = np.concatenate([[0], np.cumsum(np.diff(self.ends[0])[slots])]) if len(slots) else np.zeros(1, np.int64)
+        return np.diff(total[bounds])
 
 
 @lru_cache(maxsize=2)

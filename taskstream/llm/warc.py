@@ -17,6 +17,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from taskstream.workspace import stage
+
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame. It stands between records, where the text writer wants a line end.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -123,14 +125,13 @@ def read_archive(data: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def revisits(pages: DataFrame, id_col: str, html_col: str) -> DataFrame:
-    """Pages whose payload of at least 1,000 bytes a page with a larger id has too: ``id``, ``refers_to``."""
-    keys = pages.select(F.col(id_col).alias("id"), F.encode(html_col, "UTF-8").alias("payload")).where(
-        F.length("payload") >= MIN_REVISIT_BYTES
-    )
-    keys = keys.select("id", F.sha2("payload", 256).alias("key"))
+def revisits(rows: DataFrame) -> DataFrame:
+    """Payloads that rows with a smaller id than the largest hold too: ``id``, ``key``, ``refers_to``."""
+    keys = rows.where("key is not null").select("id", "key")
     last = keys.groupBy("key").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(last, "key").where("id < refers_to").select("id", "refers_to")
+    # Read back from a table, so that Spark can split the join where very many pages are equal.
+    last = stage(last.select("key", "refers_to"), rows.sparkSession, "repeated-pages")
+    return keys.join(last, "key").where("id < refers_to").distinct()
 
 
 def write_archives(
@@ -146,8 +147,8 @@ def write_archives(
     The payload is the page's HTML in UTF-8; null counts as empty. Of equal payloads of at least
     1,000 bytes, the page with the largest id is a response and the others are revisits of it;
     smaller ones are all responses. ``date`` is the records' WARC-Date. A null URL gives a record
-    without target, a null id one that no record can refer to. Ids should be unique: equal rows with
-    the largest id are all responses. Other columns are ignored. An archive is a few dozen MB if the
+    without target, a null id one that no record can refer to. Each row gives one record, also if its
+    id repeats: equal rows with the largest id are all responses. Other columns are ignored. An archive is a few dozen MB if the
     partitions are of Spark's usual size, and a reader holds one at a time.
     """
 
@@ -160,9 +161,10 @@ def write_archives(
         for frame in archive_frames(records()):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    again = revisits(pages, id_col, html_col)
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    rows = rows.join(again, "id", "left").select("id", "url", "html", "refers_to")
+    payload = F.encode(html_col, "UTF-8")
+    key = F.when(F.length(payload) >= MIN_REVISIT_BYTES, F.sha2(payload, 256))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), key.alias("key"))
+    rows = rows.join(revisits(rows), ["id", "key"], "left").select("id", "url", "html", "refers_to")
     frames = rows.mapInArrow(run, "frame binary").select(F.col("frame").cast("string").alias("value"))
     frames.write.option("lineSep", SEPARATOR).option("compression", "none").text(folder)
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -19,7 +20,7 @@ from taskstream.llm.near_duplicates import near_duplicate_groups, sharing_rare_s
 from taskstream.llm.nearest import top_k
 from taskstream.llm.packing import pack_documents
 from taskstream.llm.repeated_passages import drop_repeated_passages
-from taskstream.llm.tokens import word_tokenizer
+from taskstream.llm.tokens import encoder, word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.llm.warc import read_archives, write_archives
 from taskstream.workspace import new_run_dir
@@ -114,7 +115,7 @@ def test_quality_statistics_and_frequent_lines(spark, docs, texts):
     rng = random.Random(1)
     notice = " ".join(f"notice{i}" for i in range(30))
     rows = [(i, f"{notice.upper() if i % 2 else notice}\n{prose(rng, 'en', 25)}", "en", "h" if i < 6 else "other", "", 0, 0.0) for i in range(8)]
-    kept = {r.doc_id: (r.kept, r.words_left) for r in quality_rules(spark.createDataFrame(rows, SCHEMA), max_documents=3).collect()}
+    kept = {r.doc_id: (r.kept, r.words_left) for r in quality_rules(spark.createDataFrame(rows, SCHEMA), min_documents=3).collect()}
     assert kept == {i: (False, 25) if i < 6 else (True, 55) for i in range(8)}
 
 
@@ -194,10 +195,10 @@ def test_languages(spark, docs, empty):
 
 def test_every_sampled_document_teaches_its_language(spark):
     names = ["".join("abcdefghij"[int(d)] for d in f"{i:03}") for i in range(290)]
-    rows = [(i, f"{name} " + "é" * (20 if i % 9 == 0 else 400), "en", None, "", 0, 0.0) for i, name in enumerate(names)]
+    rows = [(i, f"{name} " * (5 if i % 9 == 0 else 300), "en", None, "", 0, 0.0) for i, name in enumerate(names)]
     learnt = language_dictionaries(spark.createDataFrame(rows, SCHEMA))["en"]
     assert 30_000 < len(learnt) <= 32 << 10
-    assert [t[:3] for t in learnt.decode().split()[::2]] == names
+    assert set(learnt.decode().split()) >= set(names)
 
 
 def test_toxicity_learns_invented_insults(spark, empty):
@@ -221,11 +222,13 @@ def test_mixing_reaches_the_target_shares(spark):
     rows = [(i, prose(rng, "en" if i % 4 else "de", 50), "en" if i % 4 else "de", "big" if i % 3 else None, "", 0, 0.0) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
     shares = {"lang": {"en": 0.5, "de": 0.5}, "source": {"big": 0.5}}
-    found = mix_sources(docs, shares).collect()
+    found = mix_sources(docs, word_tokenizer(), shares).collect()
     assert len(found) > 500 and len({r.doc_id for r in found}) == len(found)
-    assert abs(sum(r.lang == "en" for r in found) / len(found) - 0.5) < 0.07
-    assert abs(sum(r.source == "big" for r in found) / len(found) - 0.5) < 0.07
-    assert {r.doc_id for r in mix_sources(docs.repartition(7), shares).collect()} == {r.doc_id for r in found}
+    tokens = encoder(word_tokenizer()).sizes(pa.array([r.text for r in found]))
+    for margin, value in (("lang", "en"), ("source", "big")):
+        share = sum(n for r, n in zip(found, tokens) if r[margin] == value) / sum(tokens)
+        assert abs(share - 0.5) < 0.07
+    assert {r.doc_id for r in mix_sources(docs.repartition(7), word_tokenizer(), shares).collect()} == {r.doc_id for r in found}
 
 
 def test_mixing_lowers_the_largest_source_and_leaves_none_out(spark):
@@ -245,7 +248,7 @@ def test_a_rare_topic_gets_its_own_cluster(spark):
     common = [["bread", "oven", "yeast", "salt"], ["goal", "match", "coach", "pitch"], ["court", "judge", "law", "trial"]]
     texts = [" ".join(rng.choices(["tide", "reef", "keel", "mast"] if i in rare else common[i % 3], k=30)) for i in range(20000)]
     docs = spark.createDataFrame([(i, "a", "en", t) for i, t in enumerate(texts)], "id long, source string, lang string, text string")
-    profiled = profile_documents(docs)
+    profiled = profile_documents(docs, word_tokenizer())
     topic = {r.id: r.topic for r in weigh(profiled, learn_topics(profiled)).collect()}
     assert {topic[i] for i in rare}.isdisjoint(topic[i] for i in topic if i not in rare)
 
@@ -261,7 +264,7 @@ def test_operators_take_empty_tables(spark, empty):
         drop_repeated_windows(empty),
         pack_documents(empty, word_tokenizer()),
         top_k(vectors, vectors, 5, "vec_id", "v"),
-        mix_sources(empty, {}),
+        mix_sources(empty, word_tokenizer(), {}),
         read_archives(spark, folder),
     ]
     assert [r.count() for r in results] == [0] * len(results)
