@@ -3,6 +3,9 @@
 Every stage is ``stage(spark, docs, tables_dir)``. ``run`` writes the result of each as a table
 under the session's checkpoint folder and reads it back for the next, so a lost executor costs a
 part of one stage only.
+
+Documents are told apart by ``doc_id``. Those without one stay in every stage, as nothing found about
+them could be traced back to them. Rows that share an id go together when one of them is toxic or a copy.
 """
 
 from __future__ import annotations
@@ -36,14 +39,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    """One document of each group that shares four fifths of its word pairs."""
+    copies = near_duplicate_groups(docs, words=2).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which large sources, languages and topics count for less."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs, word_tokenizer()).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
