@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from taskstream.llm.sampling import place
 from taskstream.llm.text import LOWER, Chunk, chunks
-from taskstream.llm.tokens import encoder
+from taskstream.llm.tokens import ENCODED_BYTES, piece_counter
 from taskstream.workspace import stage
 
 OTHER = "other"
@@ -29,23 +29,24 @@ MAX_LOSS = 0.02
 DAMPING = 0.75
 
 
-def word_profile(chunk: Chunk) -> np.ndarray:
-    """Per text, the direction of its word counts, hashed into 256 buckets and damped."""
-    bucket = (chunk.word_hashes(LOWER) % np.uint64(BUCKETS)).astype(np.int64)
+def word_profile(chunk: Chunk, hashes: np.ndarray) -> np.ndarray:
+    """Per text, the direction of its word counts, with the words' hashes in 256 buckets and damped."""
+    bucket = (hashes % np.uint64(BUCKETS)).astype(np.int64)
     counts = np.bincount(chunk.word_text * BUCKETS + bucket, minlength=len(chunk) * BUCKETS)
     profile = np.sqrt(counts.reshape(len(chunk), BUCKETS))
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
 
 
-def profile_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def profile_documents(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     """``id``, ``source``, ``lang``, number of tokens and word profile (as 16-bit integers) of each document."""
 
     def run(batches):
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), ENCODED_BYTES):
                 keys = [batch.column(c).slice(chunk.first, len(chunk)) for c in ("id", "source", "lang")]
-                steps = np.rint(word_profile(chunk) * STEPS).astype(np.uint16)
-                tokens = encoder(tokenizer).sizes(batch.column("text").slice(chunk.first, len(chunk)))
+                hashes = chunk.word_hashes(LOWER)
+                steps = np.rint(word_profile(chunk, hashes) * STEPS).astype(np.uint16)
+                tokens = piece_counter(tokenizer).count(chunk, hashes)
                 columns = [*keys, pa.array(tokens, pa.int64()), pa.array([x.tobytes() for x in steps], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "source", "lang", "tokens", "profile"])
 
@@ -183,7 +184,7 @@ def scale(factor: np.ndarray, mass: np.ndarray, loss: float = MAX_LOSS) -> float
 
 def mix_sources(
     docs: DataFrame,
-    tokenizer: str,
+    tokenizer: bytes,
     shares: dict[str, dict[str, float]] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -193,7 +194,7 @@ def mix_sources(
 ) -> DataFrame:
     """A sample of ``docs`` whose tokens have the target shares of sources, languages and topics.
 
-    ``tokenizer`` is the definition of a word-wise tokenizer (see ``tokens.word_tokenizer``).
+    ``tokenizer`` is a sentence-piece model (see ``tokens.piece_tokenizer``), which counts the tokens.
 
     Without ``shares``, the targets follow from ``docs``: the shares of all sources, of all languages
     and of all topics are moved towards each other, each proportional to its tokens to the power of

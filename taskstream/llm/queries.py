@@ -15,7 +15,7 @@ from taskstream.llm.packing import pack_documents
 from taskstream.llm.repeated_passages import drop_repeated_passages
 from taskstream.llm.secret_scan import BASE_RULES, find_secrets
 from taskstream.llm.token_alignment import TokenizerFiles, align_tokens, count_links
-from taskstream.llm.tokens import word_tokenizer
+from taskstream.llm.tokens import piece_tokenizer, word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.llm.warc import read_archives, write_archives
 from taskstream.plans.inputs import table
@@ -94,7 +94,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of the documents in which large sources, languages and topics count for less."""
-    return mix_sources(documents(spark, tables_dir), word_tokenizer()).select(
+    return mix_sources(documents(spark, tables_dir), piece_tokenizer()).select(
         "doc_id", "source", "lang", "text", "sampling_weight"
     )
 

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from taskstream.llm.text import chunks
+from taskstream.llm.text import LOWER, Chunk, chunks
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 KNOWN_WORDS = 1_000_000
 ENCODED_BYTES = 4 << 20
 
@@ -33,6 +34,47 @@ def word_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def piece_tokenizer(path: str | None = None) -> bytes:
+    """A sentence-piece model, read from ``path`` or by default from the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER)).read_bytes()
+
+
+class PieceCounter:
+    """Counts the tokens of words under a sentence-piece model, and encodes each word it hasn't met once.
+
+    Words are lower-cased (A-Z) and known by their hashes; when there are too many, all are forgotten.
+    """
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.processor = SentencePieceProcessor(model_proto=model)
+        self.known, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def count(self, chunk: Chunk, hashes: np.ndarray) -> np.ndarray:
+        """How many tokens the words of each text have; ``hashes`` are those of ``chunk.word_hashes(LOWER)``."""
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            if len(self.known) + len(distinct) > KNOWN_WORDS:
+                self.known, self.sizes, new = self.known[:0], self.sizes[:0], np.ones(len(distinct), bool)
+            text, at = LOWER[chunk.data].tobytes(), first[new]
+            begins = chunk.starts[at]
+            words = [text[a:b].decode() for a, b in zip(begins.tolist(), (begins + chunk.lengths[at]).tolist(), strict=True)]
+            sizes = [len(ids) for ids in self.processor.encode(words, num_threads=1)]
+            known, sizes = np.concatenate([self.known, distinct[new]]), np.concatenate([self.sizes, np.array(sizes, np.int64)])
+            order = np.argsort(known)
+            self.known, self.sizes = known[order], sizes[order]
+        sizes = self.sizes[np.searchsorted(self.known, distinct)][word] if len(word) else np.zeros(0, np.int64)
+        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[chunk.word_bounds])
+
+
+@lru_cache(maxsize=1)
+def piece_counter(model: bytes) -> PieceCounter:
+    """One counter per worker process."""
+    return PieceCounter(model)
+
+
 class WordEncoder:
     """Looks words up among those met before; forgets them all when there are too many."""
 
@@ -57,8 +99,8 @@ class WordEncoder:
         self.ends, self.ids = [np.concatenate(self.ends)], [np.concatenate(self.ids)]
         self.lists = pa.LargeListArray.from_arrays(self.ends[0], self.ids[0])
 
-    def _slots(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each word of the texts, and where each text's words begin and end."""
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and where each text's begin and end. A null text has none."""
         words = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
         bounds = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
@@ -67,23 +109,12 @@ class WordEncoder:
             self._forget()
         if new := [w for w in distinct if w not in self.slots]:
             self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        return slots[coded.indices.to_numpy()], bounds - bounds[0]
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, and where each text's begin and end. A null text has none."""
-        slots, bounds = self._slots(column)
-        if not len(slots):
+        if not distinct:
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        found = self.lists.take(pa.array(slots))
+        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
+        found = self.lists.take(pa.array(slots[coded.indices.to_numpy()]))
         ends = found.offsets.to_numpy()
-        return found.flatten().to_numpy(), ends[bounds] - ends[0]
-
-    def sizes(self, column: pa.Array) -> np.ndarray:
-        """How many ids each text has."""
-        slots, bounds = self._slots(column)
-        total = np.concatenate([[0], np.cumsum(np.diff(self.ends[0])[slots])]) if len(slots) else np.zeros(1, np.int64)
-        return np.diff(total[bounds])
+        return found.flatten().to_numpy(), ends[bounds - bounds[0]] - ends[0]
 
 
 @lru_cache(maxsize=2)

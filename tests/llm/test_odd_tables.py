@@ -5,16 +5,19 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from taskstream.llm import tokens
 from taskstream.llm.language import identify_language, language_dictionaries, letters
 from taskstream.llm.line_frequency import quality_rules
 from taskstream.llm.line_windows import drop_repeated_windows
 from taskstream.llm.mixing import mix_sources
 from taskstream.llm.near_duplicates import near_duplicate_groups
 from taskstream.llm.repeated_passages import drop_repeated_passages
-from taskstream.llm.tokens import encoded, encoder, word_tokenizer
+from taskstream.llm.text import LOWER, chunks
+from taskstream.llm.tokens import piece_tokenizer
 from taskstream.llm.warc import read_archives, write_archives
 from taskstream.workspace import new_run_dir
 
@@ -75,7 +78,7 @@ def test_columns_may_have_any_name(spark):
     docs = docs.toDF("doc_id", "text", "source", "lang", *clash)
     found = drop_repeated_windows(docs).collect()
     assert {(r.doc_id, r.text, r["_lines"], r["a.b"]) for r in found} == {(1, text, "_lines", "a.b"), (2, "", "_lines", "a.b")}
-    mixed = mix_sources(docs, word_tokenizer())
+    mixed = mix_sources(docs, piece_tokenizer())
     assert mixed.columns == [*docs.columns, "sampling_weight"] and mixed.count() == 2
 
 
@@ -92,12 +95,15 @@ def test_letters_anywhere_in_a_text_teach_its_language(spark):
     assert "früh" in halves and "spät" in halves
 
 
-def test_token_counts_equal_the_encoded_texts():
-    import pyarrow as pa
-
-    texts = pa.array([None, "", "one", words("t", 500), "é ü", "one"])
-    assert encoder(word_tokenizer()).sizes(texts).tolist() == [len(x) for x in encoded(texts, word_tokenizer())]
-    assert encoder(word_tokenizer()).sizes(texts[:2]).tolist() == [0, 0]
+def test_token_counts_equal_the_encoded_words(monkeypatch):
+    counter = tokens.PieceCounter(piece_tokenizer())
+    texts = [None, "", "one", words("t", 500), " é\n\nü ", "ONE one", "  ", words("u", 300)]
+    expected = [sum(len(counter.processor.encode(w)) for w in (t or "").lower().split()) for t in texts]
+    for known in (1000, 400):  # with room for all words, and with too little
+        monkeypatch.setattr(tokens, "KNOWN_WORDS", known)
+        for size in (1 << 20, 100):
+            found = [counter.count(c, c.word_hashes(LOWER)).tolist() for c in chunks(pa.array(texts), size)]
+            assert sum(found, []) == expected and expected[2] > 0
 
 
 @pytest.fixture(scope="module")

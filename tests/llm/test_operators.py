@@ -20,7 +20,8 @@ from taskstream.llm.near_duplicates import near_duplicate_groups, sharing_rare_s
 from taskstream.llm.nearest import top_k
 from taskstream.llm.packing import pack_documents
 from taskstream.llm.repeated_passages import drop_repeated_passages
-from taskstream.llm.tokens import encoder, word_tokenizer
+from taskstream.llm.text import LOWER, chunks
+from taskstream.llm.tokens import piece_counter, piece_tokenizer, word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.llm.warc import read_archives, write_archives
 from taskstream.workspace import new_run_dir
@@ -222,13 +223,14 @@ def test_mixing_reaches_the_target_shares(spark):
     rows = [(i, prose(rng, "en" if i % 4 else "de", 50), "en" if i % 4 else "de", "big" if i % 3 else None, "", 0, 0.0) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
     shares = {"lang": {"en": 0.5, "de": 0.5}, "source": {"big": 0.5}}
-    found = mix_sources(docs, word_tokenizer(), shares).collect()
+    found = mix_sources(docs, piece_tokenizer(), shares).collect()
     assert len(found) > 500 and len({r.doc_id for r in found}) == len(found)
-    tokens = encoder(word_tokenizer()).sizes(pa.array([r.text for r in found]))
+    (chunk,) = chunks(pa.array([r.text for r in found]), 1 << 30)
+    tokens = piece_counter(piece_tokenizer()).count(chunk, chunk.word_hashes(LOWER))
     for margin, value in (("lang", "en"), ("source", "big")):
         share = sum(n for r, n in zip(found, tokens) if r[margin] == value) / sum(tokens)
         assert abs(share - 0.5) < 0.07
-    assert {r.doc_id for r in mix_sources(docs.repartition(7), word_tokenizer(), shares).collect()} == {r.doc_id for r in found}
+    assert {r.doc_id for r in mix_sources(docs.repartition(7), piece_tokenizer(), shares).collect()} == {r.doc_id for r in found}
 
 
 def test_mixing_lowers_the_largest_source_and_leaves_none_out(spark):
@@ -248,7 +250,7 @@ def test_a_rare_topic_gets_its_own_cluster(spark):
     common = [["bread", "oven", "yeast", "salt"], ["goal", "match", "coach", "pitch"], ["court", "judge", "law", "trial"]]
     texts = [" ".join(rng.choices(["tide", "reef", "keel", "mast"] if i in rare else common[i % 3], k=30)) for i in range(20000)]
     docs = spark.createDataFrame([(i, "a", "en", t) for i, t in enumerate(texts)], "id long, source string, lang string, text string")
-    profiled = profile_documents(docs, word_tokenizer())
+    profiled = profile_documents(docs, piece_tokenizer())
     topic = {r.id: r.topic for r in weigh(profiled, learn_topics(profiled)).collect()}
     assert {topic[i] for i in rare}.isdisjoint(topic[i] for i in topic if i not in rare)
 
@@ -264,7 +266,7 @@ def test_operators_take_empty_tables(spark, empty):
         drop_repeated_windows(empty),
         pack_documents(empty, word_tokenizer()),
         top_k(vectors, vectors, 5, "vec_id", "v"),
-        mix_sources(empty, word_tokenizer(), {}),
+        mix_sources(empty, piece_tokenizer(), {}),
         read_archives(spark, folder),
     ]
     assert [r.count() for r in results] == [0] * len(results)
