@@ -16,7 +16,7 @@ from taskstream.llm.line_windows import drop_repeated_windows
 from taskstream.llm.mixing import mix_sources
 from taskstream.llm.near_duplicates import near_duplicate_groups
 from taskstream.llm.packing import pack_documents
-from taskstream.llm.tokens import word_tokenizer
+from taskstream.llm.tokens import piece_tokenizer, word_tokenizer
 from taskstream.llm.toxicity import learn_toxicity, score_toxicity
 from taskstream.plans.inputs import table
 from taskstream.workspace import ensure_importable_on_workers, stage
@@ -46,7 +46,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which large sources, languages and topics count for less."""
-    return mix_sources(docs, word_tokenizer()).select(docs.columns)
+    return mix_sources(docs, piece_tokenizer()).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
