@@ -1,13 +1,14 @@
 """Code generation over task prompts, one output row per returned sequence.
 
-Prompts are spread over partitions and handed to the model in Arrow batches with
-``mapInPandas``; each Python worker loads a model once and keeps it. Every row gets a
+Prompts are spread over partitions and handed to the model with ``mapInPandas``, in lists of
+similar length, so that little of a list is padding. A Python worker keeps the model it used
+last. Every row gets a
 seed derived from (settings seed, task_id, sequence index), so a retried task or a
 different partitioning yields the same rows. A null or empty prompt, or a model error,
 gives rows with a null text and an error message; it never fails the partition.
 
-A model is any object with ``generate(prompt, settings, seeds) -> list[str]``, one
-text per seed, each the prompt followed by its completion. ``load_model`` builds a
+A model has ``generate_batch(prompts, settings, seeds)``, which returns for each prompt one text
+per seed, each the prompt followed by its completion. ``load_model`` builds a
 Hugging Face ``transformers`` text-generation pipeline when that library is
 installed; otherwise, or for ``model="prompt-echo"``, it uses ``PromptEchoModel``, a
 small stand-in that continues a prompt with words sampled from the prompt itself
@@ -21,6 +22,8 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -75,10 +78,20 @@ def row_seed(seed: int, task_id: str, sequence_index: int) -> int:
     return int.from_bytes(digest, "big") & ((1 << 63) - 1)
 
 
+class Model:
+    """A model that takes one prompt at a time; others override ``generate_batch``."""
+
+    def generate(self, prompt: str, settings: GenerationSettings, seeds: Sequence[int]) -> list[str]:
+        raise NotImplementedError
+
+    def generate_batch(self, prompts: Sequence[str], settings: GenerationSettings, seeds: Sequence[Sequence[int]]) -> list[list[str]]:
+        return [self.generate(p, settings, s) for p, s in zip(prompts, seeds, strict=True)]
+
+
 _TOKEN = re.compile(r"\s+|\w+|[^\w\s]")
 
 
-class PromptEchoModel:
+class PromptEchoModel(Model):
     """Stand-in model: continues a prompt with its own tokens, sampled under the settings.
 
     Tokens are runs of word characters, runs of white space, or single symbols; the
@@ -124,40 +137,61 @@ class PromptEchoModel:
         return probs
 
 
-class TransformersModel:
-    """A ``transformers`` text-generation pipeline (needs ``transformers`` and ``torch``)."""
+class TransformersModel(Model):
+    """A causal language model of the ``transformers`` library (needs ``torch``)."""
 
     def __init__(self, name: str):
         import torch
-        from transformers import AutoTokenizer, pipeline
+        from transformers import AutoModelForCausalLM, AutoTokenizer
 
-        self.tokenizer = AutoTokenizer.from_pretrained(name)
-        self.pipe = pipeline("text-generation", model=name, torch_dtype=torch.float16, device_map="auto")
         self.torch = torch
-
-    def generate(self, prompt: str, settings: GenerationSettings, seeds: Sequence[int]) -> list[str]:
-        if len(self.tokenizer(prompt)["input_ids"]) >= settings.max_length:
-            return [prompt] * len(seeds)  # no room for a completion
-        outputs = []
-        for seed in seeds:
-            self.torch.manual_seed(seed)
-            kwargs = dict(max_length=settings.max_length, num_return_sequences=1,
-                          eos_token_id=self.tokenizer.eos_token_id, do_sample=not settings.greedy)
-            if not settings.greedy:
-                kwargs.update(top_k=settings.top_k or 0, temperature=settings.temperature or 1.0,
-                              top_p=settings.top_p if settings.top_p is not None else 1.0)
-            outputs.append(self.pipe(prompt, **kwargs)[0]["generated_text"])
-        return outputs
-
-
-_MODELS: dict[str, object] = {}
-
-
+        self.tokenizer = AutoTokenizer.from_pretrained(name, padding_side="left")
+        self.tokenizer.pad_token = self.tokenizer.pad_token or self.tokenizer.eos_token
+        self.model = AutoModelForCausalLM.from_pretrained(name, torch_dtype=torch.float16, device_map="auto")
+
+    def generate_batch(self, prompts: Sequence[str], settings: GenerationSettings, seeds: Sequence[Sequence[int]]) -> list[list[str]]:
+        """Completes all prompts in one pass of the model.
+
+        Each sequence draws from a generator of its own, so a text doesn't depend on the other
+        prompts in the list: noise is added to the logits of the tokens allowed by the settings,
+        and the best one then is a random one with the right chances.
+        """
+        from transformers import LogitsProcessor, LogitsProcessorList, TemperatureLogitsWarper, TopKLogitsWarper, TopPLogitsWarper
+
+        torch = self.torch
+        texts = [p for p, own in zip(prompts, seeds, strict=True) for _ in own]
+        encoded = self.tokenizer(texts, return_tensors="pt", padding=True).to(self.model.device)
+        sizes = encoded["attention_mask"].sum(dim=1).tolist()
+        generators = [torch.Generator().manual_seed(s) for own in seeds for s in own]
+
+        class Noise(LogitsProcessor):
+            def __call__(self, input_ids, scores):
+                noise = torch.stack([torch.empty(scores.shape[1]).exponential_(generator=g) for g in generators])
+                return scores - noise.log().to(scores)
+
+        steps = LogitsProcessorList()
+        if not settings.greedy:
+            steps.append(TemperatureLogitsWarper(settings.temperature or 1.0))
+            steps += [TopKLogitsWarper(settings.top_k)] if settings.top_k else []
+            steps += [TopPLogitsWarper(settings.top_p)] if settings.top_p is not None and settings.top_p < 1 else []
+            steps.append(Noise())
+        room = settings.max_length - min(sizes)
+        new = [""] * len(texts)
+        if room > 0:
+            out = self.model.generate(**encoded, max_new_tokens=room, do_sample=False, logits_processor=steps)
+            begin = encoded["input_ids"].shape[1]
+            new = [
+                self.tokenizer.decode(ids[begin : begin + max(settings.max_length - size, 0)], skip_special_tokens=True)
+                for ids, size in zip(out, sizes, strict=True)
+            ]
+        whole = iter(p + n for p, n in zip(texts, new, strict=True))
+        return [[next(whole) for _ in own] for own in seeds]
+
+
+@lru_cache(maxsize=1)
 def load_model(name: str):
-    """The model for ``name``, loaded once per Python worker; raises if it can't be loaded."""
-    if name not in _MODELS:
-        _MODELS[name] = TransformersModel(name)
-    return _MODELS[name]
+    """The model for ``name``, kept by the Python worker until it needs another; raises if it can't be loaded."""
+    return TransformersModel(name)
 
 
 def load_stand_in(name: str):
@@ -165,28 +199,39 @@ def load_stand_in(name: str):
     return PromptEchoModel()
 
 
+# Prompts that a model gets at once.
+PROMPTS_PER_CALL = 16
+
 OUTPUT_SCHEMA = "task_id string, sequence_index int, generated_text string, error string"
 
 
+def _completed(model: Model, prompts: list[str], settings: GenerationSettings, seeds: list[list[int]]) -> list:
+    """Per prompt its texts, or the exception that it raises by itself."""
+    try:
+        return model.generate_batch(prompts, settings, seeds)
+    except Exception as exc:  # one bad prompt must fail neither the partition nor its list
+        if len(prompts) == 1:
+            return [exc]
+        return [x for p, s in zip(prompts, seeds, strict=True) for x in _completed(model, [p], settings, [s])]
+
+
 def _generate_frame(frame: pd.DataFrame, settings: GenerationSettings, loader: Callable,
                     carry: Sequence[str] = ()) -> pd.DataFrame:
-    model = loader(settings.model)
+    model, n = loader(settings.model), settings.num_return_sequences
+    prompts, tasks = frame["prompt"].tolist(), frame[KEY].tolist()
+    found: dict[int, object] = {}
+    filled = sorted((i for i, p in enumerate(prompts) if isinstance(p, str) and p), key=lambda i: len(prompts[i]))
+    for some in batched(filled, PROMPTS_PER_CALL):
+        seeds = [[row_seed(settings.seed, tasks[i], 0 if settings.greedy else j) for j in range(n)] for i in some]
+        found.update(zip(some, _completed(model, [prompts[i] for i in some], settings, seeds), strict=True))
     rows = []
-    n = settings.num_return_sequences
-    carried = [frame[c].tolist() for c in carry]
-    for j, (task_id, prompt) in enumerate(zip(frame[KEY], frame["prompt"])):
-        extra = tuple(values[j] for values in carried)
-        if prompt is None or (isinstance(prompt, float) and np.isnan(prompt)) or prompt == "":
-            rows += [(task_id, *extra, i, None, "empty prompt") for i in range(n)]
-            continue
-        seeds = [row_seed(settings.seed, task_id, i) for i in range(n)]
-        if settings.greedy:
-            seeds = [seeds[0]] * n
-        try:
-            texts = model.generate(prompt, settings, seeds)
-            rows += [(task_id, *extra, i, texts[i], None) for i in range(n)]
-        except Exception as exc:  # one bad prompt must not fail the partition
-            rows += [(task_id, *extra, i, None, f"{type(exc).__name__}: {exc}") for i in range(n)]
+    for i, (task_id, *extra) in enumerate(zip(tasks, *(frame[c].tolist() for c in carry))):
+        texts = found.get(i, "empty prompt")
+        if isinstance(texts, list):
+            rows += [(task_id, *extra, j, text, None) for j, text in enumerate(texts)]
+        else:
+            error = f"{type(texts).__name__}: {texts}" if isinstance(texts, Exception) else texts
+            rows += [(task_id, *extra, j, None, error) for j in range(n)]
     return pd.DataFrame(rows, columns=[KEY, *carry, "sequence_index", "generated_text", "error"])
 
 
@@ -219,22 +264,27 @@ def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Call
                      partitions: int | None = None) -> DataFrame:
     """Completions for every prompt under every configuration, tagged with config_id and model.
 
-    The configurations are a settings table, read once; every partition of prompts runs each configuration in turn.
+    The configurations are a settings table, read once. Every partition goes through them in turn, so
+    it loads each model once and holds one at a time.
     """
-    configs = settings_table.orderBy("config_id").collect()
-    all_settings = [GenerationSettings.from_row(r) for r in configs]
+    settings = {r["config_id"]: GenerationSettings.from_row(r) for r in settings_table.collect()}
     spark = prompts.sparkSession
     ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
-    spread = prompts.select(KEY, "prompt").repartition(partitions, KEY, "prompt")
     schema = "config_id long, model string, " + OUTPUT_SCHEMA
+    if not settings:
+        return spark.createDataFrame([], schema)
+    # Models stay together, whatever the order of the configurations.
+    turns = sorted(settings.values(), key=lambda s: (s.model, s.config_id))
+    turn = F.posexplode(F.array(*(F.lit(s.config_id) for s in turns))).alias("turn", "config_id")
+    spread = prompts.select(KEY, "prompt", turn).repartition(partitions, KEY, "prompt").sortWithinPartitions("turn")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            for s in all_settings:
-                out = _generate_frame(frame, s, loader)
-                out.insert(0, "model", s.model)
-                out.insert(0, "config_id", s.config_id)
+            for config_id, own in frame.groupby("config_id", sort=False):
+                out = _generate_frame(own, settings[config_id], loader)
+                out.insert(0, "model", settings[config_id].model)
+                out.insert(0, "config_id", config_id)
                 yield out
 
     return spread.mapInPandas(run, schema)

@@ -66,6 +66,46 @@ def test_model_errors_stay_in_their_rows(prompts):
     assert rows["T/long"]["error"] is None
 
 
+def test_a_model_gets_lists_of_similar_prompts(spark):
+    class Counts(PromptEchoModel):
+        def generate_batch(self, prompts, settings, seeds):
+            sizes = [len(p) for p in prompts]
+            return [[f"{p} {len(prompts)} {max(sizes) - min(sizes)}" for _ in s] for p, s in zip(prompts, seeds)]
+
+    rows = [(f"T/{i}", "x" * (i * 37 % 200 + 1)) for i in range(200)] + [("T/none", None)]
+    prompts = spark.createDataFrame(rows, "task_id string, prompt string")
+    found = generate(prompts, sampling(1), loader=lambda name: Counts(), partitions=1).collect()
+    shown = [tuple(map(int, r["generated_text"].split()[1:])) for r in found if r["generated_text"]]
+    calls = sum(1 / size for size, _ in shown)
+    assert len(shown) == 200 and round(calls) == 13  # lists of 16
+    assert max(spread for _, spread in shown) <= 16
+
+
+def test_a_sweep_holds_one_model_at_a_time(spark):
+    configs = spark.createDataFrame(
+        [(i, f"model-{i % 2}", True, 10, 0.1, 0.95, 1, 40, 1) for i in range(4)],
+        "config_id long, model string, do_sample boolean, top_k int, temperature double, top_p double, "
+        "num_return_sequences int, max_length int, seed long",
+    )
+    loads = []
+
+    def loader(name):
+        if not loads or loads[-1] != name:
+            loads.append(name)
+
+        class Tells(PromptEchoModel):
+            def generate(self, prompt, settings, seeds):
+                return [",".join(loads)] * len(seeds)
+
+        return Tells()
+
+    prompts = spark.createDataFrame([(f"T/{i}", "p") for i in range(30)], "task_id string, prompt string")
+    found = generation_sweep(prompts, configs, loader, partitions=1).collect()
+    assert len(found) == 120
+    assert {r["generated_text"] for r in found} <= {"model-0", "model-0,model-1"}
+    assert generation_sweep(prompts, configs.limit(0), loader).count() == 0
+
+
 def test_seed_depends_on_task_and_index():
     seeds = {row_seed(1, t, i) for t in ("a", "b") for i in range(3)}
     assert len(seeds) == 6 and row_seed(1, "a", 0) == row_seed(1, "a", 0)
