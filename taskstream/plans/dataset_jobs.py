@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +76,19 @@ def publish_changed_items(spark: SparkSession, tables_dir: str, language: str =
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str, language: str = "python", split: str = "test",
-                 run_dir: str | None = None) -> DataFrame:
+                 run_dir: str | None = None, table_name: str | None = None) -> DataFrame:
     """The scheduled run: conform and publish one split, then stream the topic into the table.
 
     ``run_dir`` keeps the topic, table, checkpoint and quarantine; running again with the
-    same folder appends the split to the topic again and leaves the table as it was.
+    same folder appends the split to the topic again and leaves the table as it was. The table is
+    registered in the catalog as ``table_name``, by default one in ``taskstream`` named for the folder.
     """
     run_dir = run_dir or new_run_dir(spark, "daily")
     conformed = records.conform(select_items(inputs.items(spark, tables_dir), language, split))
     publish(conformed, f"{run_dir}/topic")
-    ensure_namespace(spark, "taskstream")
-    table = KeyedTable(spark, f"{run_dir}/table").ensure()
+    name = table_name or f"taskstream.tasks_{hashlib.sha1(run_dir.encode()).hexdigest()[:10]}"
+    ensure_namespace(spark, name.split(".")[0])
+    table = KeyedTable(spark, f"{run_dir}/table", name).ensure()
     ingest_stream(
         read_topic_stream(spark, f"{run_dir}/topic"),
         table,

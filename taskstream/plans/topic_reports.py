@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from taskstream.functions.payload import payload_text as payload_text_of
 from taskstream.operators import messages, topic_health
 from taskstream.plans import inputs
-from taskstream.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
+from taskstream.schema import ENVELOPE_SCHEMA, POSITION, RECORD_FIELDS
 from taskstream.sinks.topic import rekey
+from taskstream.streaming.ingest import RejectedMessageError
 from taskstream.workspace import new_run_dir
 
 
@@ -27,11 +28,17 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every message that cannot become a table row to a quarantine folder, with its reason."""
+def quarantine_rejects(spark: SparkSession, tables_dir: str, raise_on_reject: bool = False) -> DataFrame:
+    """Write every message that cannot become a table row to a quarantine folder, with its reason.
+
+    With ``raise_on_reject`` the first of them, by position, is raised as an error once all are written.
+    """
     folder = new_run_dir(spark, "quarantine")
     messages.rejected_messages(inputs.topic(spark, tables_dir)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    rejects = spark.read.parquet(folder)
+    if raise_on_reject and (bad := rejects.orderBy(*POSITION).first()):
+        raise RejectedMessageError(f"message {bad['topic']}/{bad['partition']}/{bad['offset']} rejected: {bad['status']}")
+    return rejects
 
 
 def rekey_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

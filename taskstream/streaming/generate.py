@@ -7,8 +7,12 @@ prompt state after the batch (one row per task) goes to a state folder named for
 batch, built from the previous batch's state, so each batch reads one state folder
 whatever the stream's age. Both folders are replaced if the batch runs again, and a
 rerun reads the state before it, so a restart generates nothing twice. Within a batch,
-messages are ordered by (timestamp, partition, offset); a message that arrives in a
-later batch is compared with the latest prompt recorded so far.
+messages are ordered by (timestamp, partition, offset).
+
+A message that arrives in a later batch than newer messages of its task is compared with the
+latest prompt recorded so far, not with its predecessor in time. So a late message can get a
+completion that one batch over the same messages would not have made, or lack one. Completions
+that were written are never taken back.
 """
 
 from __future__ import annotations

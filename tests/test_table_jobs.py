@@ -263,7 +263,8 @@ def test_daily_ingest_twice_doubles_topic_and_keeps_table(spark, run_dir, small_
 
     first = {tuple(r) for r in dataset_jobs.daily_ingest(spark, small_dir, run_dir=run_dir).collect()}
     topic_once = read_topic(spark, f"{run_dir}/topic").count()
-    second = {tuple(r) for r in dataset_jobs.daily_ingest(spark, small_dir, run_dir=run_dir).collect()}
+    second = {tuple(r) for r in dataset_jobs.daily_ingest(spark, small_dir, run_dir=run_dir, table_name="daily.tasks").collect()}
+    assert spark.catalog.tableExists("daily.tasks") and spark.table("daily.tasks").select("task_id").distinct().count() == len(second)
     published = read_topic(spark, f"{run_dir}/topic")
     assert second == first
     assert published.count() == 2 * topic_once

@@ -9,6 +9,7 @@ import pytest
 
 from taskstream.operators.numbering import number_in_order
 from taskstream.plans import topic_reports
+from taskstream.streaming.ingest import RejectedMessageError
 from tests import brute
 
 
@@ -32,6 +33,13 @@ def test_decode_messages(spark, tables):
         assert {f: got[k][f] for f in brute.RECORD_FIELDS} == {f: (record or {}).get(f) for f in brute.RECORD_FIELDS}
 
 
+def test_the_first_reject_can_be_raised(spark, tables):
+    d, topic = tables
+    first = min((r["partition"], r["offset"]) for r in topic if brute.decode(r["value"])[0] != "ok")
+    with pytest.raises(RejectedMessageError, match="/{}/{} ".format(*first)):
+        topic_reports.quarantine_rejects(spark, d, raise_on_reject=True)
+
+
 def test_rekeyed_topic(spark, tables):
     d, topic = tables
     history = {}
