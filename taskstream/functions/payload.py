@@ -38,6 +38,9 @@ STRICT_JSON_OPTIONS: dict[str, str] = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Also takes single-quoted strings.
+LENIENT_JSON_OPTIONS = STRICT_JSON_OPTIONS | {"allowSingleQuotes": "true"}
+
 # Java regex for a text that is empty or holds only white space.
 _BLANK = r"(?U)\A[\s\x1c-\x1f]*\z"
 
@@ -78,24 +81,30 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def status_of(text: Column, parsed: Column, key: str = "task_id") -> Column:
-    """Decoding status from the payload text and its wrapped parse."""
-    record_key = F.get(parsed.getField("v"), 0).getField(key)
+def parse_first(text: Column, fields: Iterable[str] = RECORD_FIELDS) -> Column:
+    """Parse the object that ``text`` starts with; what follows it is ignored."""
+    record = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "corrupt")])
+    return F.from_json(text, record, LENIENT_JSON_OPTIONS)
+
+
+def status_of(text: Column, is_object: Column, record_key: Column) -> Column:
+    """Decoding status of a payload text."""
     return (
         F.when(is_blank(text), F.lit(EMPTY_PAYLOAD))
-        .when(~is_json_object(text, parsed), F.lit(MALFORMED_JSON))
+        .when(~is_object, F.lit(MALFORMED_JSON))
         .when(record_key.isNull() | (record_key == ""), F.lit(MISSING_KEY))
         .otherwise(F.lit(OK))
     )
 
 
 def decode_json(df, text_col: str, fields: Iterable[str] = RECORD_FIELDS, key: str = "task_id",
-                keep: Iterable[str] = (), keep_text: bool = False):
+                keep: Iterable[str] = (), keep_text: bool = False, lenient: bool = False):
     """Decode a text column into ``status`` and one string column per field.
 
     Fields are null unless the status is ``ok`` or ``missing_key``. The JSON text is
     parsed once per row: the parse sits inside a generator, which keeps the optimizer
-    from copying it into filters placed on the status later.
+    from copying it into filters placed on the status later. ``lenient`` also takes
+    single-quoted strings and ignores text after the object.
     """
     fields = tuple(fields)
     if key not in fields:
@@ -105,12 +114,18 @@ def decode_json(df, text_col: str, fields: Iterable[str] = RECORD_FIELDS, key: s
         *keep,
         F.inline(F.array(F.struct(
             F.col(text_col).alias("_text"),
-            parse_wrapped(F.col(text_col), fields).alias("_parsed"),
+            (parse_first if lenient else parse_wrapped)(F.col(text_col), fields).alias("_parsed"),
         ))),
     )
-    status = status_of(F.col("_text"), F.col("_parsed"), key)
+    if lenient:
+        record = F.col("_parsed")
+        is_object = record.isNotNull() & F.col("_parsed.corrupt").isNull()
+    else:
+        record = F.get(F.col("_parsed.v"), 0)
+        is_object = is_json_object(F.col("_text"), F.col("_parsed"))
+    status = status_of(F.col("_text"), is_object, record.getField(key))
     decoded = parsed.select(*keep, *(["_text"] if keep_text else []), status.alias("status"),
-                            F.get(F.col("_parsed.v"), 0).alias("_record"))
+                            record.alias("_record"))
     has_record = F.col("status").isin(OK, MISSING_KEY)
     return decoded.select(
         *keep,

@@ -261,9 +261,11 @@ def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettin
 
 
 def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Callable = load_model,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Completions for every prompt under every configuration, tagged with config_id and model.
 
+    Columns named in ``carry`` are passed through after task_id.
+
     The configurations are a settings table, read once. Every partition goes through them in turn, so
     it loads each model once and holds one at a time.
     """
@@ -271,18 +273,19 @@ def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Call
     spark = prompts.sparkSession
     ensure_importable_on_workers(spark)
     partitions = partitions or spark.sparkContext.defaultParallelism
-    schema = "config_id long, model string, " + OUTPUT_SCHEMA
+    carried = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in prompts.select(*carry).schema.fields)
+    schema = "config_id long, model string, " + OUTPUT_SCHEMA.replace("sequence_index", carried + "sequence_index")
     if not settings:
         return spark.createDataFrame([], schema)
     # Models stay together, whatever the order of the configurations.
     turns = sorted(settings.values(), key=lambda s: (s.model, s.config_id))
     turn = F.posexplode(F.array(*(F.lit(s.config_id) for s in turns))).alias("turn", "config_id")
-    spread = prompts.select(KEY, "prompt", turn).repartition(partitions, KEY, "prompt").sortWithinPartitions("turn")
+    spread = prompts.select(KEY, "prompt", turn, *carry).repartition(partitions, KEY, "prompt").sortWithinPartitions("turn")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             for config_id, own in frame.groupby("config_id", sort=False):
-                out = _generate_frame(own, settings[config_id], loader)
+                out = _generate_frame(own, settings[config_id], loader, carry)
                 out.insert(0, "model", settings[config_id].model)
                 out.insert(0, "config_id", config_id)
                 yield out

@@ -39,16 +39,19 @@ def decode_messages(
     keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
     keep_text: bool = False,
     spread_input: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Each message with ``status`` and its decoded record fields (null unless decodable).
 
     ``fields`` may be narrowed (say to ``task_id``) when only some are needed: the JSON
     reader then skips the others without building them. ``spread_input`` False keeps the
-    input's partitioning, for inputs known to be a handful of rows.
+    input's partitioning, for inputs known to be a handful of rows. ``lenient`` also takes
+    single-quoted strings and ignores text after the object.
     """
     source = spread(topic) if spread_input else topic
     texts = source.select(*keep, payload_text(F.col("value")).alias("value"))
-    return decode_json(texts, "value", fields=fields, key=KEY, keep=keep, keep_text=keep_text)
+    return decode_json(texts, "value", fields=fields, key=KEY, keep=keep, keep_text=keep_text,
+                       lenient=lenient)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ def writer_name(checkpoint: str) -> str:
 
 
 def ingest_batch(batch: DataFrame, table: KeyedTable, quarantine_path: str, segment: str,
-                 raise_on_reject: bool = False) -> None:
+                 raise_on_reject: bool = False, lenient: bool = False) -> None:
     """Upsert one batch of topic messages into ``table`` and set its rejects aside."""
-    decoded = decode_messages(batch, keep=("topic", "partition", "offset", "timestamp"), keep_text=True)
+    decoded = decode_messages(batch, keep=("topic", "partition", "offset", "timestamp"), keep_text=True, lenient=lenient)
     decoded = decoded.withColumn("value", F.when(F.col("status") != OK, F.col("value")))  # only rejects need it
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -129,3 +129,16 @@ def replay_quarantine(held: DataFrame, repairs: DataFrame, table: KeyedTable, qu
     value = F.when(F.col("repaired_at").isNotNull(), F.col("value")).otherwise(F.encode("payload", "UTF-8"))
     batch = held.join(latest, list(POSITION), "left").select(*POSITION, "timestamp", value.alias("value"))
     ingest_batch(batch, table, quarantine_path, segment)
+
+
+def restore_skipped(found: DataFrame, topic: DataFrame, table_of: Callable[[str], KeyedTable], quarantine_path: str) -> None:
+    """Bring messages that ingests skipped into their tables, and set those without a usable record aside.
+
+    ``found`` comes from ``operators.coverage.skipped_messages``. Messages keep their time and position, so
+    they never replace a newer row, and a second run changes nothing. There is one upsert per ingest.
+    """
+    wanted = found.where("outcome <> 'superseded'")
+    for row in wanted.select("query_id").distinct().collect():
+        own = wanted.where(F.col("query_id") == row["query_id"])
+        batch = topic.join(own, list(POSITION), "left_semi")
+        ingest_batch(batch, table_of(row["query_id"]), quarantine_path, f"skipped-{row['query_id']}", lenient=True)
