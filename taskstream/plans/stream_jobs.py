@@ -14,7 +14,7 @@ from taskstream.plans.inputs import TOPIC_FILE
 from taskstream.plans.table_jobs import stored_table
 from taskstream.sources.topic import read_topic_stream
 from taskstream.streaming.counts import hourly_counts_stream, read_hourly_counts
-from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_state
+from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_history
 from taskstream.streaming.ingest import ingest_stream, read_quarantine, replay_quarantine
 from taskstream.streaming.monitor import archive_json, read_archive
 from taskstream.workspace import new_run_dir
@@ -61,8 +61,8 @@ def hourly_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_generate_changed_tasks(spark: SparkSession, tables_dir: str, config_id: int = 1, loader=load_stand_in) -> DataFrame:
     """Stream the topic and generate completions once for each new or changed prompt of a task."""
     run_dir = new_run_dir(spark, "changed-prompts")
-    seed_prompt_state(inputs.stored(spark, tables_dir), f"{run_dir}/state")
+    seed_prompt_history(inputs.stored(spark, tables_dir), f"{run_dir}/history")
     settings = settings_for(inputs.settings(spark, tables_dir), config_id)
-    generate_changed_stream(topic_stream(spark, tables_dir), f"{run_dir}/completions", f"{run_dir}/state",
+    generate_changed_stream(topic_stream(spark, tables_dir), f"{run_dir}/completions", f"{run_dir}/history",
                             f"{run_dir}/checkpoint", settings, loader)
-    return read_completions(spark, f"{run_dir}/completions")
+    return read_completions(spark, f"{run_dir}/completions", f"{run_dir}/history")

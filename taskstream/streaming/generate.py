@@ -1,18 +1,15 @@
 """Streaming generation: completions for each new or changed prompt, once.
 
-Each micro-batch finds, per task, the ok messages whose prompt differs from the task's
-previous prompt (the last one seen in earlier batches, else the stored table's), and
-generates completions for them. Completions go to a folder named for the batch. The
-prompt state after the batch (one row per task) goes to a state folder named for the
-batch, built from the previous batch's state, so each batch reads one state folder
-whatever the stream's age. Both folders are replaced if the batch runs again, and a
-rerun reads the state before it, so a restart generates nothing twice. Within a batch,
-messages are ordered by (timestamp, partition, offset).
-
-A message that arrives in a later batch than newer messages of its task is compared with the
-latest prompt recorded so far, not with its predecessor in time. So a late message can get a
-completion that one batch over the same messages would not have made, or lack one. Completions
-that were written are never taken back.
+A message changes its task if its prompt differs from that of the message before it in time (by
+timestamp, then partition, then offset), or from the stored table's for the first one. Messages may
+arrive late, in a later micro-batch than newer ones. So the prompts of all messages are kept, a folder
+for each batch, and a batch looks again at the whole history of the tasks that it touches: a late
+message is compared with its true predecessor, and so is the message after it. Each change without a
+completion gets one. A completion whose message is no change any more stays in its file, and
+``read_completions`` leaves it out. However the topic is cut into batches, the same completions are read.
+
+A batch that runs again replaces its own folders and reads only those of earlier batches, so a restart
+generates nothing twice.
 """
 
 from __future__ import annotations
@@ -23,75 +20,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskstream.operators.generation import GenerationSettings, generate, load_model
-from taskstream.operators.keyed import adaptive_buckets, latest_by_key, with_previous
+from taskstream.operators.keyed import adaptive_buckets, with_previous
 from taskstream.operators.messages import ok_messages
 from taskstream.schema import KEY
+from taskstream.workspace import path_exists
 
-STATE_SCHEMA = "task_id string, prompt string, timestamp timestamp, partition int, offset bigint"
+HISTORY_SCHEMA = "task_id string, prompt string, timestamp timestamp, partition int, offset bigint, topic string, batch bigint"
+COMPLETION_SCHEMA = (
+    "task_id string, topic string, partition int, offset bigint, sequence_index int, generated_text string, error string, batch bigint"
+)
 ORDER = ("timestamp", "partition", "offset", "topic")
+MESSAGE = (KEY, "topic", "partition", "offset")
 
+# The batch that holds the stored table's prompts, before all others.
+SEED = -1
 
-SEED = "seed"
 
+def _folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch={batch_id}"
 
-def _state_folder(state_path: str, batch_id: int | None) -> str:
-    name = SEED if batch_id is None else f"{batch_id:012d}"
-    return f"{state_path.rstrip('/')}/batch={name}"
 
+def seed_prompt_history(stored: DataFrame, history_path: str) -> None:
+    """Start the history of prompts from a table's current ones."""
+    nulls = [F.lit(None).cast(t).alias(c) for c, t in zip(ORDER, ("timestamp", "int", "long", "string"), strict=True)]
+    stored.select(KEY, "prompt", *nulls).write.mode("overwrite").parquet(_folder(history_path, SEED))
 
-def seed_prompt_state(stored: DataFrame, state_path: str) -> None:
-    """Start the prompt state from a table's current prompts."""
-    stored.select(
-        KEY, "prompt",
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-    ).write.mode("overwrite").parquet(_state_folder(state_path, None))
 
+def _batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """What batches wrote, up to one of them if given."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if before is None else rows.where(F.col("batch") < before)
 
-def _state_before(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """The prompt state left by the batch before ``batch_id`` (the seed for the first)."""
-    previous = None if batch_id == 0 else batch_id - 1
-    return spark.read.schema(STATE_SCHEMA).parquet(_state_folder(state_path, previous))
 
-
-def prompt_changes(batch_ok: DataFrame, current: DataFrame) -> DataFrame:
-    """Messages of a batch whose prompt differs null-safely from the task's previous prompt."""
-    messages = batch_ok.select(KEY, "prompt", *ORDER, F.lit(True).alias("_is_message"))
-    prior = current.join(batch_ok.select(KEY).distinct(), KEY, "left_semi").select(
-        KEY, "prompt",
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(False).alias("_is_message"),
-    )
-    versions = adaptive_buckets(messages.unionByName(prior), KEY, "timestamp")
-    seq = with_previous(versions, KEY, ORDER, "prompt", "_bucket", counted="_is_message")
+def prompt_changes(history: DataFrame) -> DataFrame:
+    """Messages whose prompt differs null-safely from the task's previous one."""
+    versions = adaptive_buckets(history.select(KEY, "prompt", *ORDER), KEY, "timestamp")
+    seq = with_previous(versions, KEY, ORDER, "prompt", "_bucket")
     previous = F.when(F.col("_has_prev"), F.col("_prev"))
-    return seq.where(F.col("_is_message") & ~F.col("prompt").eqNullSafe(previous)).select(
-        KEY, "prompt", "partition", "offset"
-    )
+    return seq.where(F.col("offset").isNotNull() & ~F.col("prompt").eqNullSafe(previous)).select(*MESSAGE, "prompt")
 
 
-def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, checkpoint: str,
+def generate_changed_stream(stream: DataFrame, out_path: str, history_path: str, checkpoint: str,
                             settings: GenerationSettings = GenerationSettings(), loader=load_model,
                             available_now: bool = True) -> StreamingQuery:
     """Run changed-prompt generation over a topic stream with a checkpoint."""
     spark = stream.sparkSession
-    out_path = out_path.rstrip("/")
-    state_path = state_path.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ok = ok_messages(batch, fields=(KEY, "prompt")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        ok = ok_messages(batch, fields=(KEY, "prompt")).select(KEY, "prompt", *ORDER).distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            before = _state_before(spark, state_path, batch_id)
-            changes = prompt_changes(ok, before.select(KEY, "prompt"))
-            completions = generate(changes, settings, loader, carry=("partition", "offset"))
-            completions.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
-            seen = ok.select(KEY, "prompt", "timestamp", "partition", "offset").unionByName(before)
-            after = latest_by_key(seen, KEY, ["timestamp", "partition", "offset"], ["prompt", "timestamp", "partition", "offset"])
-            after.write.mode("overwrite").parquet(_state_folder(state_path, batch_id))
+            ok.write.mode("overwrite").parquet(_folder(history_path, batch_id))
+            earlier = _batches(spark, history_path, HISTORY_SCHEMA, batch_id).drop("batch")
+            touched = earlier.join(ok.select(KEY).distinct(), KEY, "left_semi").select(ok.columns)
+            made = _batches(spark, out_path, COMPLETION_SCHEMA, batch_id).select(*MESSAGE)
+            changes = prompt_changes(touched.unionByName(ok)).join(made, list(MESSAGE), "left_anti")
+            completions = generate(changes, settings, loader, carry=MESSAGE[1:])
+            completions.write.mode("overwrite").parquet(_folder(out_path, batch_id))
         finally:
             ok.unpersist()
 
@@ -103,8 +89,8 @@ def generate_changed_stream(stream: DataFrame, out_path: str, state_path: str, c
     return writer.start()
 
 
-def read_completions(spark: SparkSession, out_path: str) -> DataFrame:
-    """Completions written by ``generate_changed_stream``."""
+def read_completions(spark: SparkSession, out_path: str, history_path: str) -> DataFrame:
+    """Completions written by ``generate_changed_stream`` for messages that are changes by all that is known now."""
     columns = ["task_id", "partition", "offset", "sequence_index", "generated_text", "error"]
-    schema = "task_id string, partition int, offset bigint, sequence_index int, generated_text string, error string"
-    return spark.read.schema(schema).parquet(out_path).select(*columns)
+    changes = prompt_changes(_batches(spark, history_path, HISTORY_SCHEMA)).select(*MESSAGE)
+    return _batches(spark, out_path, COMPLETION_SCHEMA).join(changes, list(MESSAGE), "left_semi").select(*columns)

@@ -1,5 +1,6 @@
 """Streaming ingest, recovery and monitoring over topic folders written by the tests."""
 
+import json
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -24,6 +25,7 @@ from taskstream.streaming.monitor import (
     tail,
 )
 from tests import brute
+from tests.builders import message, record, records_frame, topic_frame
 
 CUT = datetime(2026, 5, 1, tzinfo=timezone.utc)
 
@@ -253,7 +255,7 @@ def test_changed_prompt_generation(spark, odd_dir, odd_rows):
 
 def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
     from taskstream.operators.generation import GenerationSettings, load_stand_in
-    from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_state
+    from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_history
 
     topic, stored = odd_rows
     previous = {s["task_id"]: s["prompt"] for s in stored}
@@ -262,19 +264,40 @@ def test_changed_prompts_across_batches(spark, run_dir, odd_dir, odd_rows):
         if rec["prompt"] != previous.get(rec["task_id"]):
             want.add((rec["task_id"], r["partition"], r["offset"]))
         previous[rec["task_id"]] = rec["prompt"]
-    seed_prompt_state(inputs.stored(spark, odd_dir), f"{run_dir}/state")
+    seed_prompt_history(inputs.stored(spark, odd_dir), f"{run_dir}/history")
     source = inputs.topic(spark, odd_dir)
     settings = GenerationSettings(model="prompt-echo", max_length=20)
     for condition in [F.col("timestamp") < F.lit(CUT), F.col("timestamp") >= F.lit(CUT), None]:
         if condition is not None:
             source.where(condition).write.mode("append").parquet(f"{run_dir}/topic")
-        generate_changed_stream(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/out", f"{run_dir}/state",
+        generate_changed_stream(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/out", f"{run_dir}/history",
                                 f"{run_dir}/checkpoint", settings, load_stand_in)
-    rows = read_completions(spark, f"{run_dir}/out").collect()
+    rows = read_completions(spark, f"{run_dir}/out", f"{run_dir}/history").collect()
     assert {(r["task_id"], r["partition"], r["offset"]) for r in rows} == want
     assert len(rows) == len(want)
 
 
+def test_late_messages_change_what_they_would_have_changed_in_time(spark, run_dir):
+    from taskstream.operators.generation import GenerationSettings, load_stand_in
+    from taskstream.streaming.generate import generate_changed_stream, read_completions, seed_prompt_history
+
+    def sent(offset, prompt, task="A"):
+        return message(0, offset, json.dumps({"task_id": task, "prompt": prompt}), minutes=offset)
+
+    # In order: A goes x, y, y, x, x and B goes x, x; the stored prompt of A is x.
+    rows = [sent(0, "x"), sent(1, "y"), sent(2, "y"), sent(3, "x"), sent(4, "x"), sent(5, "x", "B"), sent(6, "x", "B")]
+    seed_prompt_history(records_frame(spark, [record("A", prompt="x")]), f"{run_dir}/history")
+    made = []
+    for batch in [(2, 4, 6), (1, 3, 5), (0, 2)]:
+        topic_frame(spark, [rows[i] for i in batch]).write.mode("append").parquet(f"{run_dir}/topic")
+        generate_changed_stream(read_topic_stream(spark, f"{run_dir}/topic"), f"{run_dir}/out", f"{run_dir}/history",
+                                f"{run_dir}/checkpoint", GenerationSettings(max_length=20), load_stand_in)
+        made.append(sorted(r.offset for r in read_completions(spark, f"{run_dir}/out", f"{run_dir}/history").collect()))
+    assert made == [[2, 4, 6], [1, 3, 5], [1, 3, 5]]
+    ever = [r.offset for r in spark.read.parquet(f"{run_dir}/out").collect()]
+    assert sorted(ever) == [1, 2, 3, 4, 5, 6]  # nothing was generated twice
+
+
 def test_console_tail_runs(spark, run_dir, odd_dir, capfd):
     inputs.topic(spark, odd_dir).limit(3).write.parquet(f"{run_dir}/topic")
     query = tail(read_topic_stream(spark, f"{run_dir}/topic"), sink="console", checkpoint=f"{run_dir}/checkpoint")
