@@ -20,7 +20,7 @@ from taskstream.operators.keyed import (
     time_bucket,
     with_previous,
 )
-from taskstream.operators.messages import VERSION_ORDER, latest_records, ok_messages
+from taskstream.operators.messages import VERSION_ORDER, ok_messages
 from taskstream.operators.topic_health import publish_runs_of
 from taskstream.schema import KEY, POSITION, RECORD_FIELDS, VALUE_FIELDS
 from taskstream.workspace import stage
@@ -32,6 +32,11 @@ def _record(fields=RECORD_FIELDS) -> Column:
     return F.struct(*[F.col(f) for f in fields])
 
 
+def fingerprint(fields=RECORD_FIELDS) -> Column:
+    """A record with a 64-bit hash in place of each text: enough to compare versions, and small to shuffle."""
+    return F.struct(*[F.when(F.col(f).isNotNull(), F.xxhash64(f)).alias(f) for f in fields])
+
+
 def stored_records(stored: DataFrame) -> DataFrame:
     """The stored table's 15 record fields (its bookkeeping columns dropped)."""
     return stored.select(*RECORD_FIELDS)
@@ -41,9 +46,9 @@ def version_rows(topic: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Stored rows and ok messages as one sequence of versions per task.
 
     Columns: task_id, the message position and timestamp (null for stored rows),
-    ``record`` (the 15 fields) and ``_is_message``.
+    ``record`` (a hash of each of the 15 fields) and ``_is_message``.
     """
-    messages = ok_messages(topic).select(KEY, *ORDER, _record().alias("record"), F.lit(True).alias("_is_message"))
+    messages = ok_messages(topic).select(KEY, *ORDER, fingerprint().alias("record"), F.lit(True).alias("_is_message"))
     if stored is None:
         return messages
     base = stored.select(
@@ -52,7 +57,7 @@ def version_rows(topic: DataFrame, stored: DataFrame | None) -> DataFrame:
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
         F.lit(None).cast("string").alias("topic"),
-        _record().alias("record"),
+        fingerprint().alias("record"),
         F.lit(False).alias("_is_message"),
     )
     return messages.unionByName(base)
@@ -113,8 +118,9 @@ def task_activity(topic: DataFrame, stored: DataFrame, bucket_us: int = HOUR_US)
 
 def merge_preview(topic: DataFrame, stored: DataFrame) -> DataFrame:
     """For each task_id with ok messages: insert, update (with changed fields) or unchanged."""
-    latest = latest_records(topic).select(KEY, _record().alias("new"))
-    current = stored.select(KEY, _record().alias("old"))
+    messages = ok_messages(topic).select(KEY, *VERSION_ORDER, fingerprint().alias("new"))
+    latest = latest_by_key(messages, KEY, VERSION_ORDER, ["new"])
+    current = stored.select(KEY, fingerprint().alias("old"))
     joined = latest.join(current, KEY, "left")
     changed = changed_fields(F.col("new"), F.col("old"), VALUE_FIELDS)
     action = (
@@ -164,11 +170,10 @@ def growth_by_run(topic: DataFrame, stored: DataFrame, gap_us: int = HOUR_US) ->
     runs = publish_runs_of(positions, gap_us)
     run_of_bucket = runs.select("_bucket", "run")
     ok = ok_messages(topic).withColumn("_bucket", time_bucket(F.col("timestamp"), gap_us))
-    ok = ok.join(run_of_bucket, "_bucket")
-    per_run = latest_by_key(ok, [KEY, "run"], VERSION_ORDER, list(VALUE_FIELDS)).select(
-        KEY, "run", _record().alias("record")
-    )
-    base = stored.select(KEY, F.lit(0).cast("long").alias("run"), _record().alias("record"))
+    # One row per hour of the topic's time.
+    ok = ok.select(KEY, "_bucket", *VERSION_ORDER, fingerprint().alias("record")).join(F.broadcast(run_of_bucket), "_bucket")
+    per_run = latest_by_key(ok, [KEY, "run"], VERSION_ORDER, ["record"])
+    base = stored.select(KEY, F.lit(0).cast("long").alias("run"), fingerprint().alias("record"))
     seq = per_run.unionByName(base)
     by_run = Window.partitionBy(KEY).orderBy("run")
     steps = seq.select(
