@@ -1,4 +1,4 @@
-"""Streaming jobs over the topic file: ingest, archive, hourly counts and changed-prompt generation.
+"""Streaming jobs over the topic: ingest, archive, hourly counts and changed-prompt generation.
 
 Each job streams the topic from its first message with a checkpoint, drains the
 backlog (``availableNow``) and returns what it wrote, read back as a batch.
@@ -21,8 +21,8 @@ from taskstream.workspace import new_run_dir
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The folder's topic file as a stream from its first message."""
-    return read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE)
+    """The tables folder's topic, one file or a folder of them, as a stream from its first message."""
+    return read_topic_stream(spark, f"{tables_dir.rstrip('/')}/{TOPIC_FILE}")
 
 
 def ingest_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskstream.schema import ENVELOPE_SCHEMA
-from taskstream.workspace import path_exists
+from taskstream.workspace import is_file, path_exists
 
 # Files that one micro-batch reads at most: what a large cluster holds in memory while it writes both outputs.
 BATCH_BYTES = 100 << 30
@@ -34,7 +34,7 @@ def read_topic_stream(
     kafka_options: dict[str, str] | None = None,
     nested: bool = False,
 ) -> DataFrame:
-    """The topic as a stream from its first message.
+    """The topic as a stream from its first message; ``path`` is its folder, or its only file.
 
     A checkpoint overrides the start: a restarted query resumes after the last
     committed batch. A backlog is read in micro-batches of ``max_bytes_per_trigger``, or one
@@ -45,6 +45,8 @@ def read_topic_stream(
     if kafka_options is not None:
         options = {"startingOffsets": "earliest", **kafka_options}
         return spark.readStream.format("kafka").options(**options).load()
+    if is_file(spark, path):  # a stream watches folders
+        path, file_glob = path.rsplit("/", 1)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskstream.operators.keyed import latest_by_key
 from taskstream.schema import POSITION
+from taskstream.workspace import path_exists
 
 
 def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str,
@@ -43,9 +44,9 @@ def hourly_counts_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest count of every hour window written by ``hourly_counts_stream``."""
-    updates = spark.read.schema(
-        "window_start timestamp, window_end timestamp, messages long, batch_id long"
-    ).parquet(out_path)
+    """The latest count of every hour window written by ``hourly_counts_stream``; none for an empty topic."""
+    schema = "window_start timestamp, window_end timestamp, messages long, batch_id long"
+    written = path_exists(spark, out_path)  # a stream without messages runs no batch
+    updates = spark.read.schema(schema).parquet(out_path) if written else spark.createDataFrame([], schema)
     latest = latest_by_key(updates, "window_start", ["batch_id"], ["window_end", "messages"])
     return latest.select("window_start", "window_end", "messages")

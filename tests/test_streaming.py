@@ -192,6 +192,20 @@ def test_hourly_counts(spark, odd_dir, odd_rows):
     assert got == dict(want)
 
 
+def test_topic_table_may_be_a_folder_of_files(spark, run_dir):
+    rows = [message(0, i, "{}", minutes=25 * i) for i in range(9)]
+    topic_frame(spark, rows + rows[:2]).repartition(4).write.parquet(f"{run_dir}/topic_messages.parquet")
+    assert stream_jobs.topic_stream(spark, run_dir).isStreaming
+    got = {r["window_start"].hour: r["messages"] for r in stream_jobs.hourly_message_counts(spark, run_dir).collect()}
+    assert got == {3: 3, 4: 2, 5: 3, 6: 1}
+    assert stream_jobs.archive_raw_payloads(spark, run_dir).count() == 11
+
+
+def test_hourly_counts_of_an_empty_topic(spark, run_dir):
+    (topic := topic_frame(spark, [])).write.parquet(f"{run_dir}/topic_messages.parquet")
+    assert topic.isEmpty() and stream_jobs.hourly_message_counts(spark, run_dir).isEmpty()
+
+
 def test_history_holds_every_event_of_every_run(spark, run_dir, odd_dir):
     inputs.topic(spark, odd_dir).repartition(7).write.parquet(f"{run_dir}/topic")
     total = spark.read.parquet(f"{run_dir}/topic").count()
