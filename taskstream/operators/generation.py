@@ -201,6 +201,8 @@ def load_stand_in(name: str):
 
 # Prompts that a model gets at once.
 PROMPTS_PER_CALL = 16
+# Generated text that a worker holds before it hands it on: sequences are many times larger than their prompts.
+FRAME_CHARS = 4 << 20
 
 OUTPUT_SCHEMA = "task_id string, sequence_index int, generated_text string, error string"
 
@@ -215,24 +217,29 @@ def _completed(model: Model, prompts: list[str], settings: GenerationSettings, s
         return [x for p, s in zip(prompts, seeds, strict=True) for x in _completed(model, [p], settings, [s])]
 
 
-def _generate_frame(frame: pd.DataFrame, settings: GenerationSettings, loader: Callable,
-                    carry: Sequence[str] = ()) -> pd.DataFrame:
+def _generate_frames(frame: pd.DataFrame, settings: GenerationSettings, loader: Callable,
+                     carry: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
+    """The completions of a frame's prompts, in frames of about ``FRAME_CHARS`` characters."""
     model, n = loader(settings.model), settings.num_return_sequences
     prompts, tasks = frame["prompt"].tolist(), frame[KEY].tolist()
-    found: dict[int, object] = {}
+    carried = [frame[c].tolist() for c in carry]
+    columns, rows, chars = [KEY, *carry, "sequence_index", "generated_text", "error"], [], 0
     filled = sorted((i for i, p in enumerate(prompts) if isinstance(p, str) and p), key=lambda i: len(prompts[i]))
     for some in batched(filled, PROMPTS_PER_CALL):
         seeds = [[row_seed(settings.seed, tasks[i], 0 if settings.greedy else j) for j in range(n)] for i in some]
-        found.update(zip(some, _completed(model, [prompts[i] for i in some], settings, seeds), strict=True))
-    rows = []
-    for i, (task_id, *extra) in enumerate(zip(tasks, *(frame[c].tolist() for c in carry))):
-        texts = found.get(i, "empty prompt")
-        if isinstance(texts, list):
-            rows += [(task_id, *extra, j, text, None) for j, text in enumerate(texts)]
-        else:
-            error = f"{type(texts).__name__}: {texts}" if isinstance(texts, Exception) else texts
-            rows += [(task_id, *extra, j, None, error) for j in range(n)]
-    return pd.DataFrame(rows, columns=[KEY, *carry, "sequence_index", "generated_text", "error"])
+        for i, texts in zip(some, _completed(model, [prompts[i] for i in some], settings, seeds), strict=True):
+            extra = [c[i] for c in carried]
+            if isinstance(texts, Exception):
+                rows += [(tasks[i], *extra, j, None, f"{type(texts).__name__}: {texts}") for j in range(n)]
+            else:
+                rows += [(tasks[i], *extra, j, text, None) for j, text in enumerate(texts)]
+                chars += sum(map(len, texts))
+            if chars >= FRAME_CHARS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, chars = [], 0
+    for i in set(range(len(prompts))).difference(filled):
+        rows += [(tasks[i], *(c[i] for c in carried), j, None, "empty prompt") for j in range(n)]
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettings(),
@@ -255,7 +262,7 @@ def generate(prompts: DataFrame, settings: GenerationSettings = GenerationSettin
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            yield _generate_frame(frame, settings, loader, carry)
+            yield from _generate_frames(frame, settings, loader, carry)
 
     return spread.mapInPandas(run, schema)
 
@@ -280,15 +287,16 @@ def generation_sweep(prompts: DataFrame, settings_table: DataFrame, loader: Call
     # Models stay together, whatever the order of the configurations.
     turns = sorted(settings.values(), key=lambda s: (s.model, s.config_id))
     turn = F.posexplode(F.array(*(F.lit(s.config_id) for s in turns))).alias("turn", "config_id")
-    spread = prompts.select(KEY, "prompt", turn, *carry).repartition(partitions, KEY, "prompt").sortWithinPartitions("turn")
+    spread = prompts.select(KEY, "prompt", *carry).repartition(partitions, KEY, "prompt")
+    spread = spread.select(KEY, "prompt", turn, *carry).sortWithinPartitions("turn")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             for config_id, own in frame.groupby("config_id", sort=False):
-                out = _generate_frame(own, settings[config_id], loader, carry)
-                out.insert(0, "model", settings[config_id].model)
-                out.insert(0, "config_id", config_id)
-                yield out
+                for out in _generate_frames(own, settings[config_id], loader, carry):
+                    out.insert(0, "model", settings[config_id].model)
+                    out.insert(0, "config_id", config_id)
+                    yield out
 
     return spread.mapInPandas(run, schema)
 

@@ -1,7 +1,9 @@
 """Generation over prompts: cardinality, errors per row, determinism and settings."""
 
+import pandas as pd
 import pytest
 
+from taskstream.operators import generation
 from taskstream.operators.generation import (
     load_stand_in,
     GenerationSettings,
@@ -81,6 +83,16 @@ def test_a_model_gets_lists_of_similar_prompts(spark):
     assert max(spread for _, spread in shown) <= 16
 
 
+def test_long_completions_are_handed_on_bit_by_bit(monkeypatch):
+    monkeypatch.setattr(generation, "FRAME_CHARS", 5000)
+    tasks = pd.DataFrame({"task_id": [f"T/{i}" for i in range(300)], "prompt": ["word " * 20, "", None] * 100})
+    frames = list(generation._generate_frames(tasks, sampling(8), load_stand_in))
+    assert max(f["generated_text"].str.len().sum() for f in frames) < 5000 + 8 * 2000
+    found = pd.concat(frames)
+    assert len(found) == found.drop_duplicates(["task_id", "sequence_index"]).shape[0] == 300 * 8
+    assert found["error"].notna().sum() == 200 * 8
+
+
 def test_a_sweep_holds_one_model_at_a_time(spark):
     configs = spark.createDataFrame(
         [(i, f"model-{i % 2}", True, 10, 0.1, 0.95, 1, 40, 1) for i in range(4)],
