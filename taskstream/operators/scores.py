@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskstream.functions.edit_distance import edit_distance
 from taskstream.operators.generation import generation_sweep, load_model
 from taskstream.schema import KEY
 
@@ -25,7 +26,7 @@ def score_sequences(tasks: DataFrame, settings_table: DataFrame, loader: Callabl
     ours, solution = (F.btrim(c, F.lit(" \t\n\r")) for c in ("completion", "canonical_solution"))
     longer = F.greatest(F.length(ours), F.length(solution))
     either_null = F.col("completion").isNull() | F.col("canonical_solution").isNull()
-    similarity = F.when(longer == 0, 1.0).otherwise(1 - F.levenshtein(ours, solution) / longer)
+    similarity = F.when(longer == 0, 1.0).otherwise(1 - edit_distance(ours, solution) / longer)
     return made.select(
         "config_id", KEY, "sequence_index", "completion",
         (ours == solution).alias("exact_match"), F.when(~either_null, similarity).alias("edit_similarity"),

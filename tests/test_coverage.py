@@ -1,13 +1,16 @@
 """Delays, skipped messages, trimming of a topic and scores of completions, against plain Python."""
 
 import json
+import random
 import re
 from collections import defaultdict
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from taskstream.functions import edit_distance
 from taskstream.operators.coverage import ingest_delay_daily, needed_messages, skipped_messages, skipped_ranges
 from taskstream.operators.generation import Model
 from taskstream.operators.scores import mean_scores, score_sequences
@@ -208,6 +211,28 @@ def test_scores_of_completions(spark):
     assert mean.scored == 6 and mean.exact_share == pytest.approx(1 / 3)
 
 
+def test_edit_distances_match_the_whole_table(spark, monkeypatch):
+    def plain(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(5)
+    sizes = [0, 1, 62, 63, 64, 126, 127, 200]
+    pairs = [tuple("".join(rng.choices("abé😀", k=rng.choice(sizes))) for _ in "ab") for _ in range(200)]
+    pairs += [(a, a[:50] + "x" + a[53:]) for a, _ in pairs]
+    wanted = [plain(a, b) for a, b in pairs]
+    assert edit_distance.edit_distances(pairs).tolist() == wanted
+    monkeypatch.setattr(edit_distance, "MASKS", 500)
+    assert edit_distance.edit_distances(pairs).tolist() == wanted
+    monkeypatch.setattr(edit_distance, "MAX_SHORTER", 100)  # some by either way
+    rows = spark.createDataFrame([*pairs, (None, "a")], "a string, b string")
+    assert [r[0] for r in rows.select(edit_distance.edit_distance(F.col("a"), F.col("b"))).collect()] == [*wanted, None]
+
+
 def test_score_completions(spark, tables):
     d, read = tables
     rows = generation_jobs.score_completions(spark, d).collect()
