@@ -80,21 +80,29 @@ def rekey(topic: DataFrame, topic_path: str, quarantine_path: str, partitions: i
     are written once. ``source_partition`` and ``source_offset`` keep the old position; readers of the
     envelope pass over them. Messages without a usable key go to the quarantine.
     """
-    raw = (*POSITION, "timestamp", "timestampType", "value")
-    named = topic.select(*POSITION, "timestamp", F.struct(*raw).alias("message"))
-    decoded = decode_messages(named.withColumn("value", F.col("message.value")), fields=(key,), keep=(*POSITION, "timestamp", "message"))
-    messages = stage(distinct_positions(decoded), topic.sparkSession, "rekeyed")
-    rejects = messages.where(F.col("status") != OK)
-    rejects.select("message.*", "status").write.parquet(quarantine_path)
-    keyed = messages.where(F.col("status") == OK).select(
+    spark = topic.sparkSession
+    decoded = decode_messages(topic, fields=(key,), keep=(*POSITION, "timestamp"))
+    # Only positions, times and keys are sorted and numbered; values join them when all are in place.
+    messages = stage(distinct_positions(decoded.where(F.col("status") == OK)), spark, "rekeyed")
+    keyed = messages.select(
+        F.struct(*POSITION).alias("source"),
         F.col(key).cast("binary").alias("key"),
-        "message.value",
         "topic",
         partition_of(F.col(key), partitions).alias("partition"),
         "timestamp",
-        "message.timestampType",
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
     order = ["timestamp", "source_partition", "source_offset"]
-    number_in_order(keyed, ["topic", "partition"], order, "offset").write.parquet(topic_path)
+    placed = number_in_order(keyed, ["topic", "partition"], order, "offset")
+    values = topic.select(F.struct(*POSITION).alias("source"), "timestampType", "value")
+    whole = values.join(placed.hint("shuffle_hash"), "source").drop("source")
+    place = ["topic", "partition", "offset"]
+    distinct_positions(whole.repartitionByRange(*place)).sortWithinPartitions(*place).select(
+        "key", "value", "topic", "partition", "timestamp", "timestampType", "source_partition", "source_offset", "offset"
+    ).write.parquet(topic_path)
+
+    raw = topic.select(*POSITION, F.struct(*POSITION, "timestamp", "timestampType", "value").alias("message"))
+    texts = raw.withColumn("value", F.col("message.value"))
+    rejects = decode_messages(texts, fields=(key,), keep=(*POSITION, "message"), spread_input=False).where(F.col("status") != OK)
+    distinct_positions(rejects).select("message.*", "status").write.parquet(quarantine_path)

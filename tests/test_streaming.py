@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from taskstream.operators import numbering
 from taskstream.plans import inputs, stream_jobs
 from taskstream.plans.table_jobs import stored_table
 from taskstream.schema import RECORD_FIELDS
 from taskstream.sources.topic import read_topic_stream, tail_topic_stream
+from taskstream.sinks import topic as topic_sink
 from taskstream.sinks.topic import rekey
 from taskstream.streaming.history import ProgressHistory, watch_batches
 from taskstream.streaming.ingest import RejectedMessageError, ingest_stream, read_quarantine
@@ -24,6 +26,7 @@ from taskstream.streaming.monitor import (
     read_archive,
     tail,
 )
+from taskstream.workspace import stage
 from tests import brute
 from tests.builders import message, record, records_frame, topic_frame
 
@@ -247,6 +250,19 @@ def test_a_rekeyed_topic_ingests_into_the_same_table(spark, run_dir, odd_dir, od
     assert rejected == {(r["partition"], r["offset"]) for r in brute.distinct_messages(topic) if brute.decode(r["value"])[0] != "ok"}
 
 
+def test_rekeying_writes_each_value_once(spark, run_dir, monkeypatch):
+    staged = []
+    for module in (topic_sink, numbering):
+        monkeypatch.setattr(module, "stage", lambda df, *args: staged.append(df.columns) or stage(df, *args))
+    rows = [message(i % 2, i, f'{{"task_id":"{i % 5}"}}' if i % 9 else "{", minutes=-i) for i in range(60)]
+    rekey(topic_frame(spark, rows + rows[:20]), f"{run_dir}/topic", f"{run_dir}/rejects")
+    assert staged and not any("value" in columns or "message" in columns for columns in staged)
+    written = spark.read.parquet(f"{run_dir}/topic").collect()
+    assert sorted(r["source_offset"] for r in written) == [i for i in range(60) if i % 9]
+    assert all(json.loads(r["value"])["task_id"].encode() == r["key"] for r in written)
+    assert spark.read.parquet(f"{run_dir}/rejects").count() == 7
+
+
 def test_changed_prompt_generation(spark, odd_dir, odd_rows):
     topic, stored = odd_rows
     previous = {s["task_id"]: s["prompt"] for s in stored}
