@@ -71,6 +71,17 @@ def test_frequent_lines_count_by_host_share(spark):
     assert small == {i: v for i, v in large.items() if i < 40}
 
 
+def test_quality_is_judged_without_frequent_lines(spark):
+    notice, phrase = words("notice", 30), words("again", 8)
+    own = {i: f"\n{words(i, 30)}\n\n{notice.upper()}\n{words(-i, 5)}" for i in range(10)}
+    own[10] = f"{notice}\n{phrase} {phrase} {words(10, 25)}"  # repeats itself once the notice is gone
+    found = {r.doc_id: r for r in quality_rules(table(spark, list(own.items()))).collect()}
+    assert {i: r.text for i, r in found.items()} == {
+        **{i: f"\n{words(i, 30)}\n\n{words(-i, 5)}" for i in range(10)}, 10: f"{phrase} {phrase} {words(10, 25)}"
+    }
+    assert {i: (r.words_left, r.base_failed, r.kept) for i, r in found.items()} == {**{i: (35, False, True) for i in range(10)}, 10: (41, False, False)}
+
+
 def test_columns_may_have_any_name(spark):
     text = "a\nb\nc\nd"
     clash = ["_lines", "_covered", "lines", "covered", "row", "span_id", "id", "chosen", "weight", "_weight", "_chosen_id", "a.b"]
