@@ -17,7 +17,7 @@ from taskstream.llm.mixing import mix_sources
 from taskstream.llm.near_duplicates import near_duplicate_groups
 from taskstream.llm.repeated_passages import drop_repeated_passages
 from taskstream.llm.text import LOWER, chunks
-from taskstream.llm.tokens import piece_tokenizer
+from taskstream.llm.tokens import piece_tokenizer, word_tokenizer
 from taskstream.llm.warc import read_archives, write_archives
 from taskstream.workspace import new_run_dir
 
@@ -117,6 +117,21 @@ def test_token_counts_equal_the_encoded_words(monkeypatch):
             assert sum(found, []) == expected and expected[2] > 0
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows_it():
+    definition = word_tokenizer()
+    encoder = tokens.WordEncoder(definition)
+    encoder.encode(pa.array(["word", "word, word. word; (word) word's"]))
+    assert set(encoder.slots) == {"word", ",", ".", ";", "(word", ")", "'s"}
+    # Made up: marks, contractions, accents that join the letter before them, special tokens and parts of them.
+    parts = ["don", "'t", "'", "s", "LL", ".", ",,", "-", "_", "#", "é", "h\u0331", "=\u0338", "\u0301", "—", "½", "7", " ", "\n", "\u00a0", "<|endoftext|>", "<|", "|>", "\\", "]", "^", "中", "İ"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in tokens.encoded(pa.array(texts), definition)] == expected
+    # Another way to prepare texts leaves words whole.
+    assert tokens.cuts_after_letters(definition.replace('"type":"NFC"', '"type":"NFD"', 1)) is None
+
+
 @pytest.fixture(scope="module")
 def line_rows():
     rng = random.Random(11)
