@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -161,3 +163,25 @@ def test_documents_without_an_id_stay_in_every_stage(spark, small_dir):
         docs = corpus_pipeline.stage(function(spark, docs, small_dir), spark, "stage")
         assert docs.count() >= 20 or name == "packing"
     assert docs.agg({"length": "sum"}).first()[0] > 20 * 40
+
+
+def test_known_words_take_little_memory():
+    encoder = tokens.WordEncoder(word_tokenizer())
+    encoder.encode(pa.array(["word"]))
+    texts = pa.array([" ".join(f"{i:x}" for i in range(first, first + 1000)) for first in range(1 << 20, (1 << 20) + 50_000, 1000)])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert len(encoder.slots) > 50_000 and held < 100 * 50_000
+
+
+def test_words_that_share_a_hash_get_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "text_hashes", lambda texts: np.zeros(len(texts), np.uint64))
+    encoder = tokens.WordEncoder(word_tokenizer())
+    texts = ["one two three", "two four one", None, "four five"]
+    expected = [e.ids for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for _ in range(2):
+        found = [encoder.encode(pa.array([t], pa.string()))[0].tolist() for t in texts]
+        assert found == expected
